@@ -1,0 +1,102 @@
+"""DuckDB SQL stating what each query returns, for checking the Spark jobs.
+
+Each statement reads the input tables as views named ``landed_snapshots``,
+``state_history`` and ``clean_observations``. The SQL lives in ``.sql``
+files beside the code it describes; queries built on the clean rows of the
+raw history reuse ``clean_rows.sql`` as a common table expression.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+_FOLDERS = [_HERE / "operators", _HERE / "sources", _HERE / "plans"]
+
+
+def load(name: str) -> str:
+    """Text of ``<name>.sql`` from the library's folders."""
+    for folder in _FOLDERS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise KeyError(f"no SQL named {name!r}")
+
+
+def _body(sql: str) -> str:
+    """Statement text without its leading comment lines."""
+    lines = [ln for ln in sql.splitlines() if not ln.lstrip().startswith("--")]
+    return "\n".join(lines).strip()
+
+
+def over_clean_rows_of(metric: str, raw_filter: str | None = None) -> str:
+    """``metric`` computed on the clean rows built from the raw history,
+    optionally after keeping only raw rows matching ``raw_filter``."""
+    clean = _body(load("clean_rows"))
+    if raw_filter:
+        clean = clean.replace("FROM state_history", f"FROM ({_body(load(raw_filter))})")
+    return f"WITH clean_observations AS ({clean})\nSELECT * FROM ({_body(load(metric))})"
+
+
+def layer_counts() -> str:
+    clean = _body(load("clean_rows"))
+    return f"""WITH clean AS ({clean}),
+airborne AS (SELECT * FROM clean WHERE on_ground = false)
+SELECT 'bronze' AS layer, count(*) AS row_count FROM state_history
+UNION ALL SELECT 'silver', count(*) FROM clean
+UNION ALL SELECT 'silver_airborne', count(*) FROM airborne
+UNION ALL SELECT 'gold_country_traffic', count(*) FROM (SELECT DISTINCT origin_country FROM airborne)
+UNION ALL SELECT 'gold_altitude_bands', count(*) FROM (
+  SELECT DISTINCT CASE WHEN altitude_ft < 10000 THEN 1 WHEN altitude_ft < 20000 THEN 2
+                       WHEN altitude_ft < 30000 THEN 3 ELSE 4 END FROM airborne)
+UNION ALL SELECT 'gold_traffic_by_snapshot', count(*) FROM (SELECT DISTINCT snapshot_ts FROM clean)"""
+
+
+def gold_build() -> str:
+    return f"""SELECT 'gold_country_traffic' AS table_name, count(*) AS row_count
+FROM ({_body(load("country_traffic"))})
+UNION ALL SELECT 'gold_altitude_bands', count(*) FROM ({_body(load("altitude_distribution"))})
+UNION ALL SELECT 'gold_traffic_by_snapshot', count(*) FROM ({_body(load("traffic_by_snapshot"))})"""
+
+
+def snapshot_sizes() -> str:
+    return f"""SELECT file_id, snapshot_time, vectors AS aircraft
+FROM ({_body(load("envelope_validation"))}) WHERE status = 'ok'"""
+
+
+def decode_states() -> str:
+    return f"WITH file_status AS ({_body(load('envelope_validation'))})\n{_body(load('decode_states'))}"
+
+
+def statements() -> dict[str, str]:
+    """Reference SQL by query name, for the queries whose result it states."""
+    direct = [
+        "country_preview",
+        "country_traffic",
+        "altitude_distribution",
+        "altitude_distribution_unknown_band",
+        "traffic_by_snapshot",
+        "filter_airborne",
+        "live_map_positions",
+        "latest_observations",
+        "bronze_summary",
+        "quality_report",
+        "rule_violation_counts",
+        "filter_bbox",
+        "bronze_load_audit",
+        "reject_quarantine",
+        "envelope_validation",
+        "silver_incremental_merge",
+        "bronze_compact_partitioned",
+    ]
+    out = {name: load(name) for name in direct}
+    out["silver_build"] = load("clean_rows")
+    out["country_traffic_from_raw"] = over_clean_rows_of("country_traffic")
+    out["altitude_distribution_from_raw"] = over_clean_rows_of("altitude_distribution")
+    out["traffic_by_snapshot_from_raw"] = over_clean_rows_of("traffic_by_snapshot")
+    out["boxed_country_traffic"] = over_clean_rows_of("country_traffic", raw_filter="filter_bbox")
+    out["layer_counts"] = layer_counts()
+    out["gold_build"] = gold_build()
+    out["snapshot_sizes"] = snapshot_sizes()
+    out["decode_states"] = decode_states()
+    return out
