@@ -68,6 +68,80 @@ def decode_states() -> str:
     return f"WITH file_status AS ({_body(load('envelope_validation'))})\n{_body(load('decode_states'))}"
 
 
+def _decoded() -> str:
+    """Rows decoded from every loadable landed file (no load instant)."""
+    return (
+        f"WITH file_status AS ({_body(load('envelope_validation'))})\n"
+        f"SELECT * FROM ({_body(load('decode_states'))})"
+    )
+
+
+def _clean_rows_over(raw_sql: str) -> str:
+    return _body(load("clean_rows")).replace("FROM state_history", f"FROM ({raw_sql})")
+
+
+def _streamed_raw() -> str:
+    # The load instant is open for streamed rows; a constant keeps the
+    # survivor order on snapshot and values alone.
+    return f"SELECT *, NULL::TIMESTAMPTZ AS ingested_at FROM ({_decoded()})"
+
+
+def _run_raw() -> str:
+    # Rows appended by a run carry its load instant, later than any earlier load.
+    return (
+        "SELECT * FROM state_history UNION ALL "
+        f"SELECT *, TIMESTAMPTZ '2100-01-01 00:00:00+00' AS ingested_at FROM ({_decoded()})"
+    )
+
+
+def stream_metric(metric: str) -> str:
+    """``metric`` over the clean rows a stream keeps from every landed file."""
+    return (
+        f"WITH clean_observations AS ({_clean_rows_over(_streamed_raw())})\n"
+        f"SELECT * FROM ({_body(load(metric))})"
+    )
+
+
+def stream_quality_report() -> str:
+    return f"""WITH file_status AS ({_body(load('envelope_validation'))}),
+rows AS ({_decoded()})
+SELECT count(*) AS total,
+       count(*) FILTER (WHERE ok) AS valid,
+       count(*) FILTER (WHERE NOT ok) AS rejected,
+       (SELECT count(*) FROM file_status WHERE status <> 'ok') AS files_rejected
+FROM (SELECT coalesce(icao24 IS NOT NULL AND latitude BETWEEN -90 AND 90 AND NOT isnan(latitude)
+                      AND longitude BETWEEN -180 AND 180 AND NOT isnan(longitude), false) AS ok
+      FROM rows)"""
+
+
+def end_to_end_run() -> str:
+    clean = _clean_rows_over(_run_raw())
+    return f"""WITH file_status AS ({_body(load('envelope_validation'))}),
+raw AS ({_run_raw()}),
+clean_observations AS ({clean})
+SELECT 'files_loaded' AS name, count(*) AS row_count FROM file_status WHERE status = 'ok'
+UNION ALL SELECT 'files_rejected', count(*) FROM file_status WHERE status <> 'ok'
+UNION ALL SELECT 'bronze', count(*) FROM raw
+UNION ALL SELECT 'valid', count(*) FROM raw
+  WHERE icao24 IS NOT NULL AND latitude BETWEEN -90 AND 90 AND NOT isnan(latitude)
+    AND longitude BETWEEN -180 AND 180 AND NOT isnan(longitude)
+UNION ALL SELECT 'rejected', count(*) FROM raw
+  WHERE NOT coalesce(icao24 IS NOT NULL AND latitude BETWEEN -90 AND 90 AND NOT isnan(latitude)
+    AND longitude BETWEEN -180 AND 180 AND NOT isnan(longitude), false)
+UNION ALL SELECT 'silver', count(*) FROM clean_observations
+UNION ALL SELECT 'gold_country_traffic', count(*) FROM ({_body(load("country_traffic"))})
+UNION ALL SELECT 'gold_altitude_bands', count(*) FROM ({_body(load("altitude_distribution"))})
+UNION ALL SELECT 'gold_traffic_by_snapshot', count(*) FROM ({_body(load("traffic_by_snapshot"))})"""
+
+
+# Queries whose load instant is open: compare every other column.
+OPEN_COLUMNS = {
+    "bronze_ingest": ("ingested_at",),
+    "bronze_stream_ingest": ("ingested_at",),
+    "stream_silver_dedup": ("ingested_at",),
+}
+
+
 def statements() -> dict[str, str]:
     """Reference SQL by query name, for the queries whose result it states."""
     direct = [
@@ -99,4 +173,13 @@ def statements() -> dict[str, str]:
     out["gold_build"] = gold_build()
     out["snapshot_sizes"] = snapshot_sizes()
     out["decode_states"] = decode_states()
+    out["bronze_ingest"] = _decoded()
+    out["bronze_stream_ingest"] = _decoded()
+    out["stream_silver_dedup"] = _clean_rows_over(_streamed_raw())
+    out["stream_traffic_by_snapshot"] = stream_metric("traffic_by_snapshot")
+    out["stream_country_traffic"] = stream_metric("country_traffic")
+    out["stream_altitude_distribution"] = stream_metric("altitude_distribution")
+    out["stream_live_positions"] = stream_metric("live_map_positions")
+    out["stream_quality_report"] = stream_quality_report()
+    out["end_to_end_run"] = end_to_end_run()
     return out

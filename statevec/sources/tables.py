@@ -98,8 +98,20 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
 
+    def has(self, name: str) -> bool:
+        """True when the table exists in the catalog or has a committed version."""
+        return self.exists(name) or self._read_pointer(name) is not None
+
     def read(self, name: str) -> DataFrame:
-        """Scan a whole table."""
+        """Scan a whole table.
+
+        A replaced table written by an earlier session is found through its
+        version pointer and registered again.
+        """
+        if not self.exists(name):
+            version = self._read_pointer(name)
+            if version is not None:
+                self._point_view(name, version)
         return self.spark.table(self.qualified(name))
 
     # Append-only tables --------------------------------------------------
@@ -144,19 +156,46 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(version)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(name)} AS "
-            f"SELECT * FROM {self.fmt}.`{version}`"
-        )
+        self._write_pointer(name, version)
+        self._point_view(name, version)
         previous = self._made_here.get(name)
         self._made_here[name] = version
         if previous is not None:
             self._remove_own_version(previous)
         return counter
 
-    def _remove_own_version(self, path: str) -> None:
-        """Delete a superseded version folder this store wrote in this run."""
+    def _point_view(self, name: str, version: str) -> None:
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualified(name)} AS "
+            f"SELECT * FROM {self.fmt}.`{version}`"
+        )
+
+    # Commit markers: after a version folder is completely written, an empty
+    # file named after it is created under ``_committed``. Version names sort
+    # by time, so the greatest marker names the current version. Markers are
+    # only ever added, so a crash at any point leaves a consistent table.
+
+    def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
         hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs, hadoop_path
+
+    def _write_pointer(self, name: str, version: str) -> None:
+        marker = f"{self.path(name)}/_committed/{version.rsplit('/', 1)[-1]}"
+        fs, path = self._fs_path(marker)
+        fs.create(path, True).close()
+
+    def _read_pointer(self, name: str) -> str | None:
+        fs, folder = self._fs_path(f"{self.path(name)}/_committed")
+        if not fs.exists(folder):
+            return None
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        if not names:
+            return None
+        return f"{self.path(name)}/{max(names)}"
+
+    def _remove_own_version(self, path: str) -> None:
+        """Delete a superseded version folder this store wrote in this run."""
+        fs, hadoop_path = self._fs_path(path)
         fs.delete(hadoop_path, True)
