@@ -98,8 +98,11 @@ def parse_envelopes(landed: DataFrame) -> DataFrame:
     pushed-down predicate.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    items = _as_list(wrapped)
-    parsed = landed.withColumn("_doc", F.when(F.array_size(items) == 1, F.element_at(items, 1)))
+    parsed = landed.withColumn("_wrapped", _as_list(wrapped))
+    items = F.col("_wrapped")
+    parsed = parsed.withColumn(
+        "_doc", F.when(F.array_size(items) == 1, F.element_at(items, 1))
+    ).drop("_wrapped")
 
     d = F.col("_doc")
     is_object = F.try_variant_get(d, "$", "map<string,variant>").isNotNull()
@@ -111,7 +114,6 @@ def parse_envelopes(landed: DataFrame) -> DataFrame:
         is_object.alias("_is_object"),
         (states_v.isNull() | F.is_variant_null(states_v)).alias("_no_states"),
         _as_list(states_v).alias("_items"),
-        # null when some item is not a list
         F.try_variant_get(states_v, "$", "array<array<variant>>").alias("_vectors"),
         time_whole.alias("_time_whole"),
         F.variant_get(F.when(time_whole, time_v), "$", "bigint").alias("_time"),
@@ -119,8 +121,12 @@ def parse_envelopes(landed: DataFrame) -> DataFrame:
 
     well_formed = F.col("_is_object") & (F.col("_no_states") | F.col("_items").isNotNull())
     all_lists = F.col("_no_states") | F.col("_vectors").isNotNull()
+    # An item that is not a list becomes a null element of _vectors.
     long_enough = F.coalesce(
-        F.forall("_vectors", lambda v: F.array_size(v) >= VECTOR_LENGTH), F.lit(True)
+        F.forall(
+            "_vectors", lambda v: F.coalesce(F.array_size(v) >= VECTOR_LENGTH, F.lit(False))
+        ),
+        F.lit(True),
     )
     typed = F.coalesce(F.forall("_vectors", _values_ok), F.lit(True))
     status = (
