@@ -76,6 +76,7 @@ def test_compaction_keeps_rows_and_lays_out_by_date(spark, scratch):
     day = MT.rows_of_date(out, "2024-01-02")
     assert day.count() == 17
     versions = [p for p in os.listdir(store.path("bronze_by_date")) if p.startswith("v_")]
-    assert sorted(os.listdir(f"{store.path('bronze_by_date')}/{versions[0]}"))[1:] == [
+    folders = os.listdir(f"{store.path('bronze_by_date')}/{versions[0]}")
+    assert sorted(f for f in folders if f.startswith("snapshot_date=")) == [
         "snapshot_date=2024-01-01", "snapshot_date=2024-01-02"
     ]
