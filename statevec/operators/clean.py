@@ -90,6 +90,11 @@ def derive_clean_columns(valid: DataFrame) -> DataFrame:
     )
 
 
+def project_silver(df: DataFrame) -> DataFrame:
+    """The 15 clean columns, in table order."""
+    return df.select(*SILVER_COLUMNS)
+
+
 def pick_survivors(
     df: DataFrame, key: list[str], order: list[str], output: list[str] | None = None
 ) -> DataFrame:

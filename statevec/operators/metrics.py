@@ -104,6 +104,14 @@ def newest_snapshot_positions(clean: DataFrame) -> DataFrame:
     ).select(*MAP_COLUMNS)
 
 
+def flight_positions(clean: DataFrame, latest_only: bool = True) -> DataFrame:
+    """Positions for the flight map: the newest snapshot's observations, or
+    every observation when ``latest_only`` is false."""
+    if latest_only:
+        return newest_snapshot_positions(clean)
+    return clean.select(*MAP_COLUMNS)
+
+
 def latest_ingested(raw: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` most recently loaded raw rows, newest first.
 

@@ -45,6 +45,13 @@ def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """Landed files under ``path`` classified and parsed (see
+    :func:`parse_envelopes`); a snapshot body is read whole, so
+    single-line and multi-line JSON files are both fine."""
+    return parse_envelopes(read_landing_files(spark, path))
+
+
 def _variant_kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
