@@ -85,41 +85,59 @@ def altitude_band(c: Column | str, null_band: str = "top") -> Column:
     )
 
 
-def exact_mean(c: Column | str, scale: int) -> Column:
-    """Aggregate: mean of the non-null values, rounded half away from zero
-    to ``scale`` decimal places, computed exactly.
-
-    Values are summed as ``decimal(38, 0)`` units six places finer than
-    ``scale``, so the sum is exact however many rows a group holds (a double
-    sum drifts), and the single final rounding uses integer division (a
-    double mean can land just below a .5 boundary and round the wrong way).
-    The mean is null when every value is null and NaN when any value is NaN
-    or both infinities occur; otherwise one infinity gives that infinity.
+def mean_parts(c: Column | str, scale: int) -> dict[str, Column]:
+    """Per-row contributions to an exact mean, each summed over a group.
+
+    ``units`` is the value in ``decimal(38, 0)`` units six places finer than
+    ``scale`` (finite values only), ``n`` counts finite values, and ``nan``,
+    ``pinf`` and ``ninf`` count the special values. All five are additive, so
+    a group's parts can be combined with another's, or retracted.
     """
     x = _col(c)
-    guard = 10**_GUARD_DIGITS
     finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-    units = F.when(
-        finite, F.round(x * F.lit(10 ** (scale + _GUARD_DIGITS)), 0).cast("decimal(38,0)")
-    )
-    total = F.sum(units)
-    divisor = F.count(units) * F.lit(guard)
+    units = F.round(x * F.lit(10 ** (scale + _GUARD_DIGITS)), 0).cast("decimal(38,0)")
+    zero = F.lit(0).cast("decimal(38,0)")
+    return {
+        "units": F.when(finite, units).otherwise(zero),
+        "n": F.when(finite, 1).otherwise(0).cast("bigint"),
+        "nan": F.when(F.isnan(x), 1).otherwise(0).cast("bigint"),
+        "pinf": F.when(x == F.lit(float("inf")), 1).otherwise(0).cast("bigint"),
+        "ninf": F.when(x == F.lit(float("-inf")), 1).otherwise(0).cast("bigint"),
+    }
+
+
+def finish_mean(parts: dict[str, Column], scale: int) -> Column:
+    """The mean from summed parts (see :func:`mean_parts`), rounded half away
+    from zero to ``scale`` places.
+
+    The sum is exact however many rows a group holds (a double sum drifts),
+    and the single rounding uses integer division (a double mean can land
+    just below a .5 boundary and round the wrong way). Null when no value is
+    present; NaN when any value is NaN or both infinities occur; otherwise
+    one infinity gives that infinity.
+    """
+    total, n = parts["units"], parts["n"]
+    divisor = n * F.lit(10**_GUARD_DIGITS)
     # round_half_away(total / divisor) == sign(total) * ((2|total| + divisor) div 2 divisor)
-    rounded = F.signum(total) * F.call_function(
-        "div", F.abs(total) * 2 + divisor, divisor * 2
-    )
+    rounded = F.signum(total) * F.call_function("div", F.abs(total) * 2 + divisor, divisor * 2)
     mean = rounded / F.lit(float(10**scale))
-    nan_seen = F.count_if(F.isnan(x)) > 0
-    pos_inf = F.count_if(x == F.lit(float("inf"))) > 0
-    neg_inf = F.count_if(x == F.lit(float("-inf"))) > 0
+    nan_seen = parts["nan"] > 0
+    pos_inf, neg_inf = parts["pinf"] > 0, parts["ninf"] > 0
     return (
         F.when(nan_seen | (pos_inf & neg_inf), F.lit(float("nan")))
         .when(pos_inf, F.lit(float("inf")))
         .when(neg_inf, F.lit(float("-inf")))
-        .when(F.count(units) == 0, F.lit(None).cast("double"))
+        .when(n == 0, F.lit(None).cast("double"))
         .otherwise(mean.cast("double"))
     )
 
 
+def exact_mean(c: Column | str, scale: int) -> Column:
+    """Aggregate: mean of the non-null values of ``c``, computed exactly and
+    rounded half away from zero to ``scale`` decimal places."""
+    summed = {k: F.sum(v) for k, v in mean_parts(c, scale).items()}
+    return finish_mean(summed, scale)
+
+
 # Extra decimal places carried by exact_mean below the output scale.
 _GUARD_DIGITS = 6

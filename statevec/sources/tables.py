@@ -133,6 +133,73 @@ class TableStore:
         columns = self.read(name).columns
         df.select(*columns).write.insertInto(self.qualified(name))
 
+    def overwrite_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
+        """Replace only the partitions present in ``df``; others stay.
+
+        The table is created partitioned by ``partition_by`` if absent. Each
+        touched partition is swapped as a whole, so rewriting one day of a
+        table costs that day, not the table.
+        """
+        if not self.exists(name):
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+            parts = ", ".join(f"`{c}`" for c in partition_by)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({cols}) "
+                f"USING {self.fmt} PARTITIONED BY ({parts}) LOCATION '{self.path(name)}'"
+            )
+        columns = self.spark.table(self.qualified(name)).columns
+        (
+            df.select(*columns)
+            .write.format(self.fmt)
+            .mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .save(self.path(name))
+        )
+        # register partitions created by this write with the catalog
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
+        self.spark.catalog.refreshTable(self.qualified(name))
+
+    # Versions numbered by micro-batch --------------------------------------
+
+    def write_batch_version(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Write ``df`` as the version of ``name`` for micro-batch ``batch_id``
+        and make it current. Writing the same batch again overwrites that
+        version, so a replayed batch leaves the same table."""
+        version = f"{self.path(name)}/b_{batch_id:012d}"
+        df.write.format(self.fmt).mode("overwrite").save(version)
+        self._write_pointer(name, version)
+        self._point_view(name, version)
+        return self.spark.read.format(self.fmt).load(version)
+
+    def read_before(self, name: str, batch_id: int) -> DataFrame | None:
+        """The newest version of ``name`` written for a batch before ``batch_id``."""
+        fs, folder = self._fs_path(f"{self.path(name)}/_committed")
+        if not fs.exists(folder):
+            return None
+        earlier = [
+            n for n in (st.getPath().getName() for st in fs.listStatus(folder))
+            if n.startswith("b_") and int(n[2:]) < batch_id
+        ]
+        if not earlier:
+            return None
+        return self.spark.read.format(self.fmt).load(f"{self.path(name)}/{max(earlier)}")
+
+    # Staging -----------------------------------------------------------------
+
+    def stage(self, df: DataFrame, key: str, reuse: bool = False) -> DataFrame:
+        """Write ``df`` to the staging folder ``key`` and read it back.
+
+        Staging cuts the lineage (a lost executor recomputes from the staged
+        files, not the whole plan). With ``reuse``, a complete earlier
+        staging of the same key is read instead of writing again.
+        """
+        path = f"{self.root}/_staging/{key}"
+        fs, done = self._fs_path(f"{path}/_SUCCESS")
+        if not (reuse and fs.exists(done)):
+            df.write.format(self.fmt).mode("overwrite").save(path)
+        return self.spark.read.format(self.fmt).load(path)
+
     # Replaced tables ------------------------------------------------------
 
     def replace(

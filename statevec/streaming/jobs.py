@@ -8,11 +8,10 @@ stopped and restarted at any point without losing or repeating a file.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from statevec.functions.columns import snapshot_date
 from statevec.functions.ordering import survivor_order
 from statevec.functions.rules import is_valid
 from statevec.operators import metrics as M
@@ -21,6 +20,7 @@ from statevec.plans.bronze import rejected_file_rows
 from statevec.schemas import GOLD_ALTITUDE, GOLD_COUNTRY, GOLD_SNAPSHOT, SILVER_COLUMNS, SILVER_KEY
 from statevec.sources.snapshots import OK, parse_envelopes
 from statevec.sources.tables import TableStore
+from statevec.streaming.incremental import INCREMENTAL
 from statevec.streaming.landed import batch_instant, raw_rows, read_landed_stream
 
 CLEAN_TABLE = "silver"
@@ -35,13 +35,10 @@ STREAM_SURVIVOR_ORDER = (
     + ["ingested_at"]
 )
 
-# Metric tables a clean-table stream can keep current, by name.
-METRICS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    GOLD_COUNTRY: M.country_traffic,
-    GOLD_ALTITUDE: M.altitude_distribution,
-    GOLD_SNAPSHOT: M.traffic_by_snapshot,
-    LIVE_POSITIONS: M.newest_snapshot_positions,
-}
+EVENT_DATE = "event_date"
+
+# Metric tables a clean-table stream can keep current.
+METRICS = [GOLD_COUNTRY, GOLD_ALTITUDE, GOLD_SNAPSHOT, LIVE_POSITIONS]
 
 
 def _start(df_writer, checkpoint: str, available_now: bool, processing_time: str | None):
@@ -102,16 +99,113 @@ def clean_survivors(raw: DataFrame) -> DataFrame:
     return picked.select(*[F.col(c) if c in SILVER_KEY else values[c].alias(c) for c in SILVER_COLUMNS])
 
 
+def _same_key(left: DataFrame, right: DataFrame) -> Column:
+    # a null event_time matches a null one
+    return left["icao24"].eqNullSafe(right["icao24"]) & left["event_time"].eqNullSafe(
+        right["event_time"]
+    )
+
+
 def upsert_by_key(current: DataFrame | None, changed: DataFrame) -> DataFrame:
-    """``current`` with the rows of ``changed`` replacing those of equal key
-    (a null event_time matching a null one), and new keys added."""
+    """``current`` with the rows of ``changed`` replacing those of equal key,
+    and new keys added."""
     if current is None:
         return changed
-    on = [current[k].eqNullSafe(changed[k]) for k in SILVER_KEY]
-    kept = current.join(changed.select(*SILVER_KEY), on[0] & on[1], "left_anti")
+    kept = current.join(changed.select(*SILVER_KEY), _same_key(current, changed), "left_anti")
     return kept.unionByName(changed)
 
 
+def with_event_date(df: DataFrame) -> DataFrame:
+    """Adds ``event_date``, the UTC date of the contact time: the layout of
+    the streamed clean table, so a batch rewrites only the dates it touches."""
+    return df.withColumn(EVENT_DATE, snapshot_date(F.unix_seconds("event_time")))
+
+
+def _on_dates(df: DataFrame, dates: list) -> DataFrame:
+    present = [d for d in dates if d is not None]
+    cond = F.col(EVENT_DATE).isin(present) if present else F.lit(False)
+    if len(present) < len(dates):
+        cond = cond | F.col(EVENT_DATE).isNull()
+    return df.where(cond)
+
+
+def read_clean(store: TableStore) -> DataFrame:
+    """The streamed clean table's rows, in clean-table columns."""
+    return store.read(CLEAN_TABLE).select(*SILVER_COLUMNS)
+
+
+def apply_clean_changes(
+    store: TableStore, changed: DataFrame, batch_id: int, refresh: list[str]
+) -> None:
+    """Apply one micro-batch of changed survivors.
+
+    1. Stage the changes (and, once, the rows they replace, read before any
+       table is touched; a replayed batch reuses them).
+    2. Rewrite the clean table's partitions on the changed contact dates.
+    3. Move each requested metric by new-minus-old contributions, starting
+       from its state after the previous batch, and serve the result.
+    Every step is a function of the batch id and the previous batch's
+    tables, so replaying a batch after a failure gives the same tables.
+    """
+    stage = f"clean/{batch_id:012d}"
+    changes = store.stage(with_event_date(changed), f"{stage}/changes")
+    if changes.isEmpty():
+        return
+    keys = changes.select(*SILVER_KEY)
+    old = None
+    if store.exists(CLEAN_TABLE):
+        dates = [r[EVENT_DATE] for r in changes.select(EVENT_DATE).distinct().collect()]
+        current = _on_dates(store.read(CLEAN_TABLE), dates)
+        old = store.stage(current.join(keys, _same_key(current, keys), "left_semi"),
+                          f"{stage}/replaced", reuse=True)
+        rewritten = store.stage(upsert_by_key(current, changes), f"{stage}/partitions")
+    else:
+        rewritten = changes
+    store.overwrite_partitions(rewritten, CLEAN_TABLE, [EVENT_DATE])
+
+    for name in refresh:
+        if name == LIVE_POSITIONS:
+            _refresh_live_positions(store, changes, batch_id)
+            continue
+        metric = INCREMENTAL[name]
+        state_name = f"{name}_state"
+        state = metric.merge(
+            store.read_before(state_name, batch_id),
+            metric.delta(None if old is None else old.drop(EVENT_DATE), changes.drop(EVENT_DATE)),
+        )
+        kept = store.write_batch_version(state, state_name, batch_id)
+        store.replace(metric.finish(kept), name)
+
+
+def _refresh_live_positions(store: TableStore, changes: DataFrame, batch_id: int) -> None:
+    """Keep the rows of the newest snapshot among clean rows.
+
+    A newer snapshot replaces the served rows; rows of the same snapshot
+    are updated by key. Only if every row of the newest snapshot moved to an
+    earlier one (a late file supplying the same contacts) is the newest
+    snapshot looked up again in the clean table.
+    """
+    state_name = f"{LIVE_POSITIONS}_state"
+    live_cols = SILVER_KEY + [c for c in M.MAP_COLUMNS if c not in SILVER_KEY]
+    previous = store.read_before(state_name, batch_id)
+    incoming = changes.select(*live_cols)
+    newest_in = incoming.agg(F.max("snapshot_ts")).first()[0]
+    newest_before = None if previous is None else previous.agg(F.max("snapshot_ts")).first()[0]
+    if newest_before is None or newest_in > newest_before:
+        live = incoming.where(F.col("snapshot_ts") == F.lit(newest_in))
+    else:
+        kept = previous.join(incoming, _same_key(previous, incoming), "left_anti")
+        live = kept.unionByName(incoming.where(F.col("snapshot_ts") == F.lit(newest_before)))
+    live = store.stage(live, f"clean/{batch_id:012d}/live")
+    if live.isEmpty():
+        clean = read_clean(store)
+        newest = clean.agg(F.max("snapshot_ts").alias("_newest"))
+        live = clean.join(F.broadcast(newest), clean["snapshot_ts"] == newest["_newest"], "left_semi")
+        live = live.select(*live_cols)
+    kept = store.write_batch_version(live, state_name, batch_id)
+    store.replace(kept.select(*M.MAP_COLUMNS), LIVE_POSITIONS)
+
+
 def start_clean_stream(
     spark: SparkSession,
     landing: str,
@@ -125,11 +219,9 @@ def start_clean_stream(
     """Keep the clean table, and the metric tables named in ``refresh``,
     current as snapshot files land.
 
-    Deduplication state lives in the checkpoint. After every micro-batch the
-    changed survivors are merged into the stored clean table by key and the
-    requested metric tables are rebuilt from it, each table being replaced
-    only once its new version is complete. Replaying a micro-batch after a
-    failure applies the same changes again, which leaves the same tables.
+    Deduplication state (the survivor of every key) lives in the checkpoint;
+    each micro-batch emits only the keys whose survivor changed, and
+    :func:`apply_clean_changes` applies them to the stored tables.
     """
     refresh = refresh or []
     unknown = [m for m in refresh if m not in METRICS]
@@ -138,11 +230,7 @@ def start_clean_stream(
     survivors = clean_survivors(raw_rows(read_landed_stream(spark, landing, max_files_per_trigger)))
 
     def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        current = store.read(CLEAN_TABLE) if store.has(CLEAN_TABLE) else None
-        store.replace(upsert_by_key(current, changed), CLEAN_TABLE)
-        clean = store.read(CLEAN_TABLE)
-        for name in refresh:
-            store.replace(METRICS[name](clean), name)
+        apply_clean_changes(store, changed, batch_id, refresh)
 
     writer = survivors.writeStream.outputMode("update").foreachBatch(apply_batch)
     return _start(writer, checkpoint, available_now, processing_time)
