@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from statevec.operators import clean as clean_ops
 from statevec.operators import metrics as M
 from statevec.plans.bronze import ingest_files
-from statevec.plans.layers import gold_frames, rebuild_gold, rebuild_silver
+from statevec.plans.layers import rebuild_gold, rebuild_silver
 from statevec.plans.maintenance import compact_by_date, quarantine_rejects
 from statevec.plans.merge import merge_into_clean
 from statevec.plans.pipeline import run_report
@@ -104,16 +104,10 @@ def bronze_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts of every layer built from the raw history, in one job."""
+    """Row counts of every layer built from the raw history, with one
+    deduplication of the raw rows."""
     raw = read_input(spark, tables_dir, RAW)
-    silver = clean_ops.build_silver(raw)
-    tables = {
-        "bronze": raw,
-        "silver": silver,
-        "silver_airborne": M.filter_airborne(silver),
-    }
-    tables.update(gold_frames(silver))
-    return M.layer_counts(tables)
+    return M.clean_layer_counts(raw, clean_ops.build_silver(raw))
 
 
 def country_traffic_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -179,6 +179,33 @@ def bronze_load_audit(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_layer_counts(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """(layer, row_count) for the raw table, the clean table built from it,
+    its airborne rows and the three metric tables, with one deduplication.
+
+    The metric tables have one row per group, so their sizes are distinct
+    counts over the clean rows; all of them come out of one aggregation of
+    the clean table (the groups are few, so the partial aggregate collapses
+    them before the shuffle). The raw count is a metadata-only scan.
+    """
+    airborne = F.col("on_ground") == F.lit(False)
+    band = C.altitude_band("altitude_ft")["ordinal"]
+    counts = clean.agg(
+        F.count(F.lit(1)).alias("silver"),
+        F.count_if(airborne).alias("silver_airborne"),
+        # a struct is never null, so a null country still counts as a group
+        F.count_distinct(F.when(airborne, F.struct("origin_country"))).alias("gold_country_traffic"),
+        F.count_distinct(F.when(airborne, band)).alias("gold_altitude_bands"),
+        F.count_distinct("snapshot_ts").alias("gold_traffic_by_snapshot"),
+    )
+    names = ["silver", "silver_airborne", "gold_country_traffic", "gold_altitude_bands",
+             "gold_traffic_by_snapshot"]
+    derived = counts.unpivot([], names, "layer", "row_count")
+    return row_count(raw, "bronze").unionByName(
+        derived.select("layer", F.col("row_count").cast("bigint").alias("row_count"))
+    )
+
+
 def row_count(df: DataFrame, name: str, label: str = "layer") -> DataFrame:
     """One row (name, row_count) for a table."""
     return df.agg(F.count(F.lit(1)).alias("row_count")).select(
