@@ -143,7 +143,7 @@ OPEN_COLUMNS = {
 
 
 def statements() -> dict[str, str]:
-    """Reference SQL by query name, for the queries whose result it states."""
+    """Expected-result SQL by query name, for the queries whose result it states."""
     direct = [
         "country_preview",
         "country_traffic",
