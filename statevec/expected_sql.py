@@ -153,6 +153,7 @@ def statements() -> dict[str, str]:
         "filter_airborne",
         "live_map_positions",
         "latest_observations",
+        "last_known_positions",
         "bronze_summary",
         "quality_report",
         "rule_violation_counts",

@@ -68,6 +68,10 @@ def live_map_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.newest_snapshot_positions(read_input(spark, tables_dir, CLEAN))
 
 
+def last_known_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.last_known_positions(read_input(spark, tables_dir, CLEAN))
+
+
 def latest_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.latest_observations(read_input(spark, tables_dir, CLEAN))
 

@@ -112,6 +112,38 @@ def flight_positions(clean: DataFrame, latest_only: bool = True) -> DataFrame:
     return clean.select(*MAP_COLUMNS)
 
 
+LAST_POSITION_COLUMNS = [
+    "icao24",
+    "callsign",
+    "latitude",
+    "longitude",
+    "altitude_ft",
+    "on_ground",
+    "event_time",
+    "snapshot_ts",
+]
+
+
+def last_known_positions(clean: DataFrame) -> DataFrame:
+    """Per aircraft, its clean observation with the newest contact time (a
+    null contact time counts as oldest): where every aircraft was last seen,
+    including those absent from the newest snapshot.
+
+    One aggregation by address; the partial aggregate keeps one row per
+    address per task, so an address sending most of the rows stays cheap.
+    """
+    event = F.col("event_time")
+    newest = F.max_by(
+        F.struct(*[c for c in LAST_POSITION_COLUMNS if c != "icao24"]),
+        F.struct(event.isNotNull(), event),
+    )
+    return (
+        clean.groupBy("icao24")
+        .agg(newest.alias("_last"))
+        .select("icao24", *[F.col(f"_last.{c}").alias(c) for c in LAST_POSITION_COLUMNS[1:]])
+    )
+
+
 def latest_ingested(raw: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` most recently loaded raw rows, newest first.
 
