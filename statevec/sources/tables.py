@@ -80,6 +80,7 @@ class TableStore:
         self.database = _check_name(database)
         self.fmt = fmt
         self._made_here: dict[str, str] = {}
+        self._own_paths: set[str] = set()
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.database}")
 
     @classmethod
@@ -167,6 +168,7 @@ class TableStore:
         and make it current. Writing the same batch again overwrites that
         version, so a replayed batch leaves the same table."""
         version = f"{self.path(name)}/b_{batch_id:012d}"
+        self._own_paths.add(version)
         df.write.format(self.fmt).mode("overwrite").save(version)
         self._write_pointer(name, version)
         self._point_view(name, version)
@@ -197,9 +199,39 @@ class TableStore:
         path = f"{self.root}/_staging/{key}"
         fs, done = self._fs_path(f"{path}/_SUCCESS")
         if not (reuse and fs.exists(done)):
+            self._own_paths.add(path)
             df.write.format(self.fmt).mode("overwrite").save(path)
         return self.spark.read.format(self.fmt).load(path)
 
+    def drop_stage(self, key: str) -> None:
+        """Remove the staging folders under ``key`` that this store wrote in
+        this run."""
+        prefix = f"{self.root}/_staging/{key}"
+        for path in [p for p in self._own_paths if p == prefix or p.startswith(prefix + "/")]:
+            fs, hadoop_path = self._fs_path(path)
+            fs.delete(hadoop_path, True)
+            self._own_paths.discard(path)
+
+    def prune_batch_versions(self, name: str, batch_id: int) -> None:
+        """Remove versions of ``name`` older than the newest one written for a
+        batch before ``batch_id`` (the one a replay of ``batch_id`` starts
+        from), if this store wrote them in this run."""
+        fs, folder = self._fs_path(f"{self.path(name)}/_committed")
+        if not fs.exists(folder):
+            return
+        ids = sorted(
+            int(n[2:]) for n in (st.getPath().getName() for st in fs.listStatus(folder))
+            if n.startswith("b_") and int(n[2:]) < batch_id
+        )
+        for old in ids[:-1]:
+            version = f"{self.path(name)}/b_{old:012d}"
+            if version in self._own_paths:
+                marker_fs, marker = self._fs_path(f"{self.path(name)}/_committed/b_{old:012d}")
+                marker_fs.delete(marker, False)
+                data_fs, data = self._fs_path(version)
+                data_fs.delete(data, True)
+                self._own_paths.discard(version)
+
     # Replaced tables ------------------------------------------------------
 
     def replace(

@@ -147,6 +147,8 @@ def apply_clean_changes(
     Every step is a function of the batch id and the previous batch's
     tables, so replaying a batch after a failure gives the same tables.
     """
+    # the previous batch has committed: its staging is no longer needed
+    store.drop_stage(f"clean/{batch_id - 1:012d}")
     stage = f"clean/{batch_id:012d}"
     changes = store.stage(with_event_date(changed), f"{stage}/changes")
     if changes.isEmpty():
@@ -175,6 +177,7 @@ def apply_clean_changes(
         )
         kept = store.write_batch_version(state, state_name, batch_id)
         store.replace(metric.finish(kept), name)
+        store.prune_batch_versions(state_name, batch_id)
 
 
 def _refresh_live_positions(store: TableStore, changes: DataFrame, batch_id: int) -> None:
@@ -204,6 +207,7 @@ def _refresh_live_positions(store: TableStore, changes: DataFrame, batch_id: int
         live = live.select(*live_cols)
     kept = store.write_batch_version(live, state_name, batch_id)
     store.replace(kept.select(*M.MAP_COLUMNS), LIVE_POSITIONS)
+    store.prune_batch_versions(state_name, batch_id)
 
 
 def start_clean_stream(
