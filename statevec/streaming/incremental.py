@@ -19,8 +19,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 from statevec.functions.columns import altitude_band, finish_mean, mean_parts
 from statevec.schemas import GOLD_ALTITUDE, GOLD_COUNTRY, GOLD_SNAPSHOT
 
-SIGN = "_sign"
-
 
 @dataclass(frozen=True)
 class IncrementalMetric:
@@ -33,25 +31,25 @@ class IncrementalMetric:
     count_part: str
     finish: Callable[[DataFrame], DataFrame]
 
-    def delta(self, old: DataFrame | None, new: DataFrame) -> DataFrame:
-        """Per group: contributions of ``new`` minus those of ``old``."""
-        signed = new.withColumn(SIGN, F.lit(1))
-        if old is not None:
-            signed = signed.unionByName(old.select(*new.columns).withColumn(SIGN, F.lit(-1)))
-        rows = signed.where(self.where()).select(
-            *self.keys(), *[(v * F.col(SIGN)).alias(k) for k, v in self.parts().items()]
+    def contributions(self, rows: DataFrame, sign: int) -> DataFrame:
+        """Each row's parts, multiplied by ``sign`` (+1 adds, -1 retracts)."""
+        return rows.where(self.where()).select(
+            *self.keys(), *[(v * F.lit(sign)).alias(k) for k, v in self.parts().items()]
         )
-        return self._sum(rows)
 
-    def merge(self, state: DataFrame | None, delta: DataFrame) -> DataFrame:
-        """State after adding ``delta``; groups left with no rows drop out."""
-        both = delta if state is None else state.unionByName(delta)
-        return self._sum(both).where(F.col(self.count_part) > 0)
-
-    def _sum(self, rows: DataFrame) -> DataFrame:
-        names = [k for k in rows.columns if k in self.parts()]
-        keys = [c for c in rows.columns if c not in names]
-        return rows.groupBy(*keys).agg(*[F.sum(k).alias(k) for k in names])
+    def advance(self, state: DataFrame | None, old: DataFrame | None, new: DataFrame) -> DataFrame:
+        """State after replacing the contributions of ``old`` rows with those
+        of ``new`` rows: one aggregation over the previous state and the
+        signed contributions. Groups left with no rows drop out."""
+        parts = self.contributions(new, 1)
+        if old is not None:
+            parts = parts.unionByName(self.contributions(old.select(*new.columns), -1))
+        if state is not None:
+            parts = state.unionByName(parts)
+        keys = [c for c in parts.columns if c not in self.parts()]
+        names = [c for c in parts.columns if c not in keys]
+        summed = parts.groupBy(*keys).agg(*[F.sum(k).alias(k) for k in names])
+        return summed.where(F.col(self.count_part) > 0)
 
 
 def _airborne() -> Column:

@@ -36,6 +36,7 @@ STREAM_SURVIVOR_ORDER = (
 )
 
 EVENT_DATE = "event_date"
+REPLACED = "_replaced"
 
 # Metric tables a clean-table stream can keep current.
 METRICS = [GOLD_COUNTRY, GOLD_ALTITUDE, GOLD_SNAPSHOT, LIVE_POSITIONS]
@@ -139,8 +140,8 @@ def apply_clean_changes(
 ) -> None:
     """Apply one micro-batch of changed survivors.
 
-    1. Stage the changes (and, once, the rows they replace, read before any
-       table is touched; a replayed batch reuses them).
+    1. Stage the changes and, once, the touched partitions as they were
+       before the batch (a replayed batch reuses them).
     2. Rewrite the clean table's partitions on the changed contact dates.
     3. Move each requested metric by new-minus-old contributions, starting
        from its state after the previous batch, and serve the result.
@@ -151,16 +152,22 @@ def apply_clean_changes(
     store.drop_stage(f"clean/{batch_id - 1:012d}")
     stage = f"clean/{batch_id:012d}"
     changes = store.stage(with_event_date(changed), f"{stage}/changes")
-    if changes.isEmpty():
+    dates = [r[EVENT_DATE] for r in changes.select(EVENT_DATE).distinct().collect()]
+    if not dates:
         return
-    keys = changes.select(*SILVER_KEY)
     old = None
     if store.exists(CLEAN_TABLE):
-        dates = [r[EVENT_DATE] for r in changes.select(EVENT_DATE).distinct().collect()]
+        # The touched partitions as they were before this batch, each row
+        # flagged when a change replaces it; staged once and reused if the
+        # batch is replayed, so a replay starts from the same rows.
         current = _on_dates(store.read(CLEAN_TABLE), dates)
-        old = store.stage(current.join(keys, _same_key(current, keys), "left_semi"),
-                          f"{stage}/replaced", reuse=True)
-        rewritten = store.stage(upsert_by_key(current, changes), f"{stage}/partitions")
+        hits = changes.select(*SILVER_KEY).withColumn(REPLACED, F.lit(True))
+        flagged = current.join(hits, _same_key(current, hits), "left").select(
+            current["*"], F.coalesce(hits[REPLACED], F.lit(False)).alias(REPLACED)
+        )
+        before = store.stage(flagged, f"{stage}/before", reuse=True)
+        old = before.where(F.col(REPLACED)).drop(REPLACED)
+        rewritten = before.where(~F.col(REPLACED)).drop(REPLACED).unionByName(changes)
     else:
         rewritten = changes
     store.overwrite_partitions(rewritten, CLEAN_TABLE, [EVENT_DATE])
@@ -171,9 +178,10 @@ def apply_clean_changes(
             continue
         metric = INCREMENTAL[name]
         state_name = f"{name}_state"
-        state = metric.merge(
+        state = metric.advance(
             store.read_before(state_name, batch_id),
-            metric.delta(None if old is None else old.drop(EVENT_DATE), changes.drop(EVENT_DATE)),
+            None if old is None else old.drop(EVENT_DATE),
+            changes.drop(EVENT_DATE),
         )
         kept = store.write_batch_version(state, state_name, batch_id)
         store.replace(metric.finish(kept), name)
