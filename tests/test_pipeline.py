@@ -80,3 +80,23 @@ def test_compaction_keeps_rows_and_lays_out_by_date(spark, scratch):
     assert sorted(f for f in folders if f.startswith("snapshot_date=")) == [
         "snapshot_date=2024-01-01", "snapshot_date=2024-01-02"
     ]
+
+
+def test_incremental_runs_equal_full_rebuilds(spark, scratch):
+    files = landed(spark, [
+        body(time=BASE + 900, states=[vector(contact=BASE + 899), vector(icao="a00002")]),
+        body(time=BASE + 300, states=[vector(contact=BASE + 899, lat=42.0), vector(lat=95.0)]),
+        body(time=None, states=[]),
+        body(time=BASE + 1200, states=[vector(contact=BASE + 1100, on_ground=None)]),
+    ])
+    full = TableStore(spark, f"{scratch}/full", database="replay_full")
+    fast = TableStore(spark, f"{scratch}/fast", database="replay_fast")
+    for store in (full, fast):
+        store.append(edge_raw(spark), RAW_TABLE)
+    full_report = replay(full, files, incremental=False)
+    fast_report = replay(fast, files, incremental=True)
+    assert fast_report == full_report
+    # the two replays ran at different instants, so load times differ
+    assert _rows(fast.read("silver").drop("ingested_at")) == _rows(full.read("silver").drop("ingested_at"))
+    for name in ("gold_country_traffic", "gold_altitude_bands", "gold_traffic_by_snapshot"):
+        assert _rows(fast.read(name)) == _rows(full.read(name)), name
