@@ -6,11 +6,10 @@ chain them and Spark plans the whole build as one job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from statevec.functions import columns as C
 from statevec.functions import rules as R
-from statevec.functions.ordering import survivor_order
 from statevec.schemas import BRONZE_COLUMNS, SILVER_COLUMNS, SILVER_KEY
 
 # The capture box the feed was queried with: latitude 25 to 50, longitude
@@ -98,22 +97,23 @@ def project_silver(df: DataFrame) -> DataFrame:
 def pick_survivors(
     df: DataFrame, key: list[str], order: list[str], output: list[str] | None = None
 ) -> DataFrame:
-    """One row per ``key``: the row whose ``order`` columns are smallest.
-
-    Implemented as ``groupBy(key).agg(min(struct))``: the partial aggregate
-    runs before the shuffle, so a key repeated many times (a hot address
-    sending the same contact again and again) collapses to one row per task
-    before anything crosses the network. ``order`` must list every non-key
-    column of ``output`` so the struct determines the whole row.
+    """One row per ``key``: the first row when sorted by ``order`` ascending,
+    nulls last (strings by code point, false before true, NaN above numbers).
+
+    ``row_number() == 1`` over a window by key: Spark plans a map-side group
+    limit before the one shuffle, so a key repeated many times (a hot
+    address sending the same contact again and again) is cut to one row per
+    task before anything crosses the network, and rows are shuffled as they
+    are. ``order`` must list every non-key column of ``output`` so the pick
+    is repeatable.
     """
     output = output or df.columns
     missing = [c for c in output if c not in key and c not in order]
     if missing:
         raise ValueError(f"survivor order does not cover columns {missing}")
-    best = F.min(survivor_order(order)).alias("_best")
-    picked = df.groupBy(*key).agg(best)
-    values = {c: F.col(f"_best.k{i}.v") for i, c in enumerate(order)}
-    return picked.select(*[F.col(c) if c in key else values[c].alias(c) for c in output])
+    w = Window.partitionBy(*key).orderBy(*[F.asc_nulls_last(c) for c in order])
+    ranked = df.withColumn("_rank", F.row_number().over(w))
+    return ranked.where(F.col("_rank") == F.lit(1)).select(*output)
 
 
 def dedup_observations(clean: DataFrame) -> DataFrame:
