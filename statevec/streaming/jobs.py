@@ -107,15 +107,6 @@ def _same_key(left: DataFrame, right: DataFrame) -> Column:
     )
 
 
-def upsert_by_key(current: DataFrame | None, changed: DataFrame) -> DataFrame:
-    """``current`` with the rows of ``changed`` replacing those of equal key,
-    and new keys added."""
-    if current is None:
-        return changed
-    kept = current.join(changed.select(*SILVER_KEY), _same_key(current, changed), "left_anti")
-    return kept.unionByName(changed)
-
-
 def with_event_date(df: DataFrame) -> DataFrame:
     """Adds ``event_date``, the UTC date of the contact time: the layout of
     the streamed clean table, so a batch rewrites only the dates it touches."""
