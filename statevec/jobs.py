@@ -41,38 +41,47 @@ def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def country_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airborne observations per origin country and their mean altitude in feet: the quick look after cleaning."""
     return M.country_preview(read_input(spark, tables_dir, CLEAN))
 
 
 def country_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airborne traffic by origin country (observations, mean feet, mean km/h): the country chart's table."""
     return M.country_traffic(read_input(spark, tables_dir, CLEAN))
 
 
 def altitude_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airborne observations per altitude band, null and NaN altitudes in the top band: the altitude chart's table."""
     return M.altitude_distribution(read_input(spark, tables_dir, CLEAN))
 
 
 def altitude_distribution_unknown_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Altitude bands with airborne rows lacking a usable altitude counted apart as ``unknown``."""
     return M.altitude_distribution(read_input(spark, tables_dir, CLEAN), null_band="unknown")
 
 
 def traffic_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot: all, airborne and grounded observations: the traffic chart's time series."""
     return M.traffic_by_snapshot(read_input(spark, tables_dir, CLEAN))
 
 
 def filter_airborne(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean observations of aircraft in the air, the base of the country and band metrics."""
     return M.filter_airborne(read_input(spark, tables_dir, CLEAN))
 
 
 def live_map_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positions kept under the newest snapshot of the clean table, for the live map."""
     return M.newest_snapshot_positions(read_input(spark, tables_dir, CLEAN))
 
 
 def last_known_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every aircraft was last seen: its clean observation with the newest contact time."""
     return M.last_known_positions(read_input(spark, tables_dir, CLEAN))
 
 
 def latest_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty clean observations with the newest contact time, as checked after a rebuild."""
     return M.latest_observations(read_input(spark, tables_dir, CLEAN))
 
 
@@ -80,30 +89,37 @@ def latest_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bronze_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row raw summary: rows, exact distinct aircraft, latest load time."""
     return M.bronze_summary(read_input(spark, tables_dir, RAW))
 
 
 def approx_bronze_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw summary with a HyperLogLog estimate of distinct aircraft, for very large histories."""
     return M.approx_bronze_summary(read_input(spark, tables_dir, RAW))
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows passing and failing validation, counted before deduplication."""
     return clean_ops.quality_report(read_input(spark, tables_dir, RAW))
 
 
 def rule_violation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows breaking each validation rule, a row counting under every rule it breaks."""
     return clean_ops.rule_violation_counts(read_input(spark, tables_dir, RAW))
 
 
 def filter_bbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows inside the capture box (latitude 25 to 50, longitude -125 to -65)."""
     return clean_ops.filter_bbox(read_input(spark, tables_dir, RAW))
 
 
 def latest_ingested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty most recently loaded raw rows, as checked after an append."""
     return M.latest_ingested(read_input(spark, tables_dir, RAW))
 
 
 def bronze_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load: rows, distinct aircraft and load number within its snapshot, exposing reloads."""
     return M.bronze_load_audit(read_input(spark, tables_dir, RAW))
 
 
@@ -115,14 +131,17 @@ def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def country_traffic_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country traffic answered from the raw history: raw -> clean -> metrics in one plan."""
     return M.country_traffic(clean_ops.build_silver(read_input(spark, tables_dir, RAW)))
 
 
 def altitude_distribution_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Altitude bands answered from the raw history."""
     return M.altitude_distribution(clean_ops.build_silver(read_input(spark, tables_dir, RAW)))
 
 
 def traffic_by_snapshot_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-snapshot traffic answered from the raw history; a repeated contact counts in its earliest snapshot."""
     return M.traffic_by_snapshot(clean_ops.build_silver(read_input(spark, tables_dir, RAW)))
 
 
@@ -137,14 +156,17 @@ def boxed_country_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def envelope_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed file classified as loadable or by its first defect, with snapshot time and vector count."""
     return S.envelope_validation(read_input(spark, tables_dir, LANDED))
 
 
 def decode_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed raw rows decoded from every loadable landed file, before load stamping."""
     return S.decode_states(read_input(spark, tables_dir, LANDED))
 
 
 def snapshot_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors per loadable landed file, showing empty snapshots that leave gaps in the time series."""
     return S.snapshot_sizes(read_input(spark, tables_dir, LANDED))
 
 
@@ -172,11 +194,13 @@ def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write raw rows failing validation, with the first rule each breaks, to a quarantine table."""
     store = TableStore.for_run(spark, "quarantine")
     return quarantine_rejects(store, read_input(spark, tables_dir, RAW))
 
 
 def bronze_compact_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the raw history laid out by snapshot date, keeping every row."""
     store = TableStore.for_run(spark, "compact")
     return compact_by_date(store, read_input(spark, tables_dir, RAW))
 
