@@ -163,15 +163,30 @@ class TableStore:
 
     # Versions numbered by micro-batch --------------------------------------
 
-    def write_batch_version(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+    def write_batch_version(
+        self,
+        df: DataFrame,
+        name: str,
+        batch_id: int,
+        serve: tuple[str, list[str]] | None = None,
+    ) -> DataFrame:
         """Write ``df`` as the version of ``name`` for micro-batch ``batch_id``
         and make it current. Writing the same batch again overwrites that
-        version, so a replayed batch leaves the same table."""
+        version, so a replayed batch leaves the same table. ``serve`` names a
+        second table to repoint at the chosen columns of the same version,
+        so a table derived by projection costs no write of its own."""
         version = f"{self.path(name)}/b_{batch_id:012d}"
         self._own_paths.add(version)
         df.write.format(self.fmt).mode("overwrite").save(version)
         self._write_pointer(name, version)
         self._point_view(name, version)
+        if serve is not None:
+            served, columns = serve
+            cols = ", ".join(f"`{c}`" for c in columns)
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {self.qualified(served)} AS "
+                f"SELECT {cols} FROM {self.fmt}.`{version}`"
+            )
         return self.spark.read.format(self.fmt).load(version)
 
     def read_before(self, name: str, batch_id: int) -> DataFrame | None:

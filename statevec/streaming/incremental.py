@@ -29,7 +29,7 @@ class IncrementalMetric:
     where: Callable[[], Column]
     parts: Callable[[], dict[str, Column]]
     count_part: str
-    finish: Callable[[DataFrame], DataFrame]
+    finish: Callable[[], dict[str, Column]]
 
     def contributions(self, rows: DataFrame, sign: int) -> DataFrame:
         """Each row's parts, multiplied by ``sign`` (+1 adds, -1 retracts)."""
@@ -45,12 +45,21 @@ class IncrementalMetric:
         if old is not None:
             parts = parts.unionByName(self.contributions(old.select(*new.columns), -1))
         if state is not None:
-            parts = state.unionByName(parts)
+            parts = state.select(*parts.columns).unionByName(parts)
         keys = [c for c in parts.columns if c not in self.parts()]
         names = [c for c in parts.columns if c not in keys]
         summed = parts.groupBy(*keys).agg(*[F.sum(k).alias(k) for k in names])
         return summed.where(F.col(self.count_part) > 0)
 
+    def served_columns(self) -> list[str]:
+        """Columns of the served metric table, in order."""
+        return list(self.finish())
+
+    def with_served(self, state: DataFrame) -> DataFrame:
+        """State rows plus the served metric's columns, computed from them."""
+        extra = [c.alias(n) for n, c in self.finish().items() if n not in state.columns]
+        return state.select("*", *extra)
+
 
 def _airborne() -> Column:
     return F.col("on_ground") == F.lit(False)
@@ -67,17 +76,17 @@ def _country_parts() -> dict[str, Column]:
     return parts
 
 
-def _finish_country(state: DataFrame) -> DataFrame:
+def _finish_country() -> dict[str, Column]:
     def means(prefix: str, scale: int) -> Column:
         names = ("units", "n", "nan", "pinf", "ninf")
         return finish_mean({k: F.col(f"{prefix}_{k}") for k in names}, scale)
 
-    return state.select(
-        "origin_country",
-        F.col("flights").cast("bigint").alias("flights"),
-        means("alt", 0).alias("avg_altitude_ft"),
-        means("vel", 1).alias("avg_velocity_kmh"),
-    )
+    return {
+        "origin_country": F.col("origin_country"),
+        "flights": F.col("flights"),
+        "avg_altitude_ft": means("alt", 0),
+        "avg_velocity_kmh": means("vel", 1),
+    }
 
 
 def _band_keys() -> list[Column]:
@@ -100,9 +109,7 @@ ALTITUDE = IncrementalMetric(
     where=_airborne,
     parts=lambda: {"flights": _one()},
     count_part="flights",
-    finish=lambda s: s.select(
-        "altitude_band", "band_order", F.col("flights").cast("bigint").alias("flights")
-    ),
+    finish=lambda: {c: F.col(c) for c in ("altitude_band", "band_order", "flights")},
 )
 
 SNAPSHOT = IncrementalMetric(
@@ -115,12 +122,7 @@ SNAPSHOT = IncrementalMetric(
         "grounded": F.when(F.col("on_ground") == F.lit(True), 1).otherwise(0).cast("bigint"),
     },
     count_part="total",
-    finish=lambda s: s.select(
-        "snapshot_ts",
-        F.col("total").cast("bigint").alias("total"),
-        F.col("airborne").cast("bigint").alias("airborne"),
-        F.col("grounded").cast("bigint").alias("grounded"),
-    ),
+    finish=lambda: {c: F.col(c) for c in ("snapshot_ts", "total", "airborne", "grounded")},
 )
 
 INCREMENTAL = {m.name: m for m in (COUNTRY, ALTITUDE, SNAPSHOT)}

@@ -174,8 +174,10 @@ def apply_clean_changes(
             None if old is None else old.drop(EVENT_DATE),
             changes.drop(EVENT_DATE),
         )
-        kept = store.write_batch_version(state, state_name, batch_id)
-        store.replace(metric.finish(kept), name)
+        store.write_batch_version(
+            metric.with_served(state), state_name, batch_id,
+            serve=(name, metric.served_columns()),
+        )
         store.prune_batch_versions(state_name, batch_id)
 
 
@@ -204,8 +206,7 @@ def _refresh_live_positions(store: TableStore, changes: DataFrame, batch_id: int
         newest = clean.agg(F.max("snapshot_ts").alias("_newest"))
         live = clean.join(F.broadcast(newest), clean["snapshot_ts"] == newest["_newest"], "left_semi")
         live = live.select(*live_cols)
-    kept = store.write_batch_version(live, state_name, batch_id)
-    store.replace(kept.select(*M.MAP_COLUMNS), LIVE_POSITIONS)
+    store.write_batch_version(live, state_name, batch_id, serve=(LIVE_POSITIONS, M.MAP_COLUMNS))
     store.prune_batch_versions(state_name, batch_id)
 
 
