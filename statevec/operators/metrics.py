@@ -95,13 +95,12 @@ def traffic_by_snapshot(clean: DataFrame) -> DataFrame:
 def newest_snapshot_positions(clean: DataFrame) -> DataFrame:
     """Positions of every observation kept under the newest snapshot.
 
-    The newest snapshot is one aggregated row, broadcast to an equi-join, so
-    the clean table is scanned without a shuffle.
+    The newest snapshot is a scalar subquery; Spark pushes the equality on
+    its value into the Parquet scan, so the second read of the clean table
+    skips every row group whose snapshot range misses it.
     """
-    newest = clean.agg(F.max("snapshot_ts").alias("_newest"))
-    return clean.join(
-        F.broadcast(newest), clean["snapshot_ts"] == newest["_newest"], "left_semi"
-    ).select(*MAP_COLUMNS)
+    newest = clean.select(F.max("snapshot_ts")).scalar()
+    return clean.where(F.col("snapshot_ts") == newest).select(*MAP_COLUMNS)
 
 
 def flight_positions(clean: DataFrame, latest_only: bool = True) -> DataFrame:

@@ -203,9 +203,8 @@ def _refresh_live_positions(store: TableStore, changes: DataFrame, batch_id: int
     live = store.stage(live, f"clean/{batch_id:012d}/live")
     if live.isEmpty():
         clean = read_clean(store)
-        newest = clean.agg(F.max("snapshot_ts").alias("_newest"))
-        live = clean.join(F.broadcast(newest), clean["snapshot_ts"] == newest["_newest"], "left_semi")
-        live = live.select(*live_cols)
+        newest = clean.select(F.max("snapshot_ts")).scalar()
+        live = clean.where(F.col("snapshot_ts") == newest).select(*live_cols)
     store.write_batch_version(live, state_name, batch_id, serve=(LIVE_POSITIONS, M.MAP_COLUMNS))
     store.prune_batch_versions(state_name, batch_id)
 

@@ -54,6 +54,9 @@ def test_bodies_are_parsed_once(spark, data_root):
     assert plan.count("parseJson") == 1
 
 
-def test_newest_snapshot_is_broadcast(spark, data_root):
-    plan = _optimized(jobs.live_map_positions(spark, f"{data_root}/sf0.001"))
-    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+def test_newest_snapshot_filter_reaches_the_scan(spark, data_root):
+    df = jobs.live_map_positions(spark, f"{data_root}/sf0.001")
+    df.collect()
+    plan = _plan(df)
+    assert "EqualTo(snapshot_ts,ScalarSubquery" in plan
+    assert "Join" not in plan
