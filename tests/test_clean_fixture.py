@@ -123,3 +123,21 @@ def test_load_audit(spark):
     audit = {(r["snapshot_time"], r["load_no"]): (r["row_count"], r["distinct_aircraft"])
              for r in M.bronze_load_audit(raw.unionByName(again)).collect()}
     assert audit == {(BASE, 1): (13, 12), (BASE, 2): (13, 12), (BASE + 600, 1): (4, 3)}
+
+
+def test_project_silver_and_flight_positions(spark):
+    silver = C.build_silver(edge_raw(spark))
+    assert C.project_silver(silver.select(*reversed(silver.columns))).columns == silver.columns
+    every = M.flight_positions(silver, latest_only=False)
+    assert every.columns == M.MAP_COLUMNS and every.count() == silver.count()
+    assert M.flight_positions(silver).count() == 2
+
+
+def test_layer_counts_of_named_tables(spark):
+    raw = edge_raw(spark)
+    silver = C.build_silver(raw)
+    got = {r["layer"]: r["row_count"] for r in M.layer_counts({"bronze": raw, "silver": silver}).collect()}
+    assert got == {"bronze": 17, "silver": 9}
+    counts = {r["layer"]: r["row_count"] for r in M.clean_layer_counts(raw, silver).collect()}
+    assert counts == {"bronze": 17, "silver": 9, "silver_airborne": 6, "gold_country_traffic": 3,
+                      "gold_altitude_bands": 4, "gold_traffic_by_snapshot": 2}

@@ -119,3 +119,12 @@ def test_read_landing_files(spark, scratch):
     files = S.read_landing_files(spark, scratch)
     assert files.count() == 2
     assert S.decode_states(files).count() == 1
+
+
+def test_read_snapshots_classifies_files(spark, scratch):
+    with open(f"{scratch}/good.json", "w") as f:
+        f.write(body(states=[vector()]))
+    with open(f"{scratch}/cut.json", "w") as f:
+        f.write(body(states=[vector()])[:-4])
+    statuses = sorted(r["status"] for r in S.read_snapshots(spark, scratch).collect())
+    assert statuses == ["malformed", "ok"]
