@@ -134,8 +134,17 @@ UNION ALL SELECT 'gold_altitude_bands', count(*) FROM ({_body(load("altitude_dis
 UNION ALL SELECT 'gold_traffic_by_snapshot', count(*) FROM ({_body(load("traffic_by_snapshot"))})"""
 
 
+def rejected_files() -> str:
+    """Landed files set aside, with the reason and snapshot time."""
+    return f"""WITH file_status AS ({_body(load('envelope_validation'))})
+SELECT s.file_id, s.file_path, l.landed_at, s.status AS reason, s.snapshot_time
+FROM file_status s JOIN landed_snapshots l USING (file_id)
+WHERE s.status <> 'ok'"""
+
+
 # Queries whose load instant is open: compare every other column.
 OPEN_COLUMNS = {
+    "stream_rejected_files": ("ingested_at",),
     "bronze_ingest": ("ingested_at",),
     "bronze_stream_ingest": ("ingested_at",),
     "stream_silver_dedup": ("ingested_at",),
@@ -176,6 +185,7 @@ def statements() -> dict[str, str]:
     out["decode_states"] = decode_states()
     out["bronze_ingest"] = _decoded()
     out["bronze_stream_ingest"] = _decoded()
+    out["stream_rejected_files"] = rejected_files()
     out["stream_silver_dedup"] = _clean_rows_over(_streamed_raw())
     out["stream_traffic_by_snapshot"] = stream_metric("traffic_by_snapshot")
     out["stream_country_traffic"] = stream_metric("country_traffic")
