@@ -45,3 +45,12 @@ def test_replaced_table_is_found_from_a_new_store(spark, scratch):
     second = _store(spark, scratch, "t_second")
     assert second.has("tbl")
     assert second.read("tbl").count() == 6
+
+
+def test_overwrite_partitions_replaces_only_touched_ones(spark, scratch):
+    store = _store(spark, scratch, "t_parts")
+    first = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "v int, day string")
+    store.overwrite_partitions(first, "tbl", ["day"])
+    store.overwrite_partitions(spark.createDataFrame([(9, "a")], "v int, day string"), "tbl", ["day"])
+    got = sorted((r["v"], r["day"]) for r in store.read("tbl").collect())
+    assert got == [(3, "b"), (9, "a")]
