@@ -85,24 +85,32 @@ def _bitmap(found: np.ndarray) -> bytes:
     return np.packbits(bits).tobytes()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs of sets whose bitmaps leave the similarity possible."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                maps = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("a_map", "b_map")]
+                sizes = [batch.column(c).to_numpy() for c in ("a_size", "b_size")]
+                # a bit set on one side only is a shingle that the other lacks
+                only = [np.bitwise_count(maps[i] & ~maps[1 - i]).sum(axis=1).astype(np.int64) for i in (0, 1)]
+                most = np.minimum(sizes[0] - only[0], sizes[1] - only[1])
+                yield batch.select(["a", "b"]).filter(pa.array(100 * most >= percent * (sizes[0] + sizes[1] - most)))
+
+    side = lambda s: sketches.select(F.col("node").alias(s), F.col("size").alias(f"{s}_size"), F.col("map").alias(f"{s}_map"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a bigint, b bigint")
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs of sets that reach the similarity."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            maps = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("a_map", "b_map")]
-            sizes = [batch.column(c).to_numpy() for c in ("a_size", "b_size")]
-            # a bit set on one side only is a shingle that the other lacks
-            only = [np.bitwise_count(maps[i] & ~maps[1 - i]).sum(axis=1).astype(np.int64) for i in (0, 1)]
-            most = np.minimum(sizes[0] - only[0], sizes[1] - only[1])
-            possible = 100 * most >= percent * (sizes[0] + sizes[1] - most)
-            kept = [
-                i for i in np.flatnonzero(possible).tolist()
-                if _similar(*(np.frombuffer(batch.column(c)[i].as_buffer(), np.uint64) for c in ("a_set", "b_set")), percent)
-            ]
-            yield batch.select(["a", "b"]).take(pa.array(kept, pa.int64()))
-
-    side = lambda s: sets.select(*(F.col(c).alias(name) for c, name in (("node", s), ("size", f"{s}_size"), ("map", f"{s}_map"), ("shingles", f"{s}_set"))))
+            each = zip(*([np.frombuffer(s.as_buffer(), np.uint64) for s in batch.column(c)] for c in ("a_set", "b_set")))
+            yield batch.select(["a", "b"]).filter(pa.array([_similar(a, b, percent) for a, b in each], pa.bool_()))
+
+    side = lambda s: sets.select(F.col("node").alias(s), F.col("shingles").alias(f"{s}_set"))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a bigint, b bigint")
 
 
@@ -119,8 +127,9 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_column: s
 
     def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            _, sizes, nodes = shingle_sets(chunk.column("text"), width)
-            yield pa.record_batch([chunk.column("id"), pa.array(sizes), pa.array(nodes, mask=sizes == 0)], names=["id", "n_shingles", "node"])
+            found, sizes, nodes = shingle_sets(chunk.column("text"), width)
+            maps = pa.array(map(_bitmap, np.split(found, np.cumsum(sizes)[:-1])), pa.binary())
+            yield pa.record_batch([chunk.column("id"), pa.array(sizes), pa.array(nodes, mask=sizes == 0), maps], names=["id", "n_shingles", "node", "map"])
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.zeros(1 << BUCKET_BITS, np.int64)
@@ -141,14 +150,11 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_column: s
         for chunk in text_chunks(batches):
             found, sizes, nodes = shingle_sets(chunk.column("text"), width)
             each = np.split(found, np.cumsum(sizes)[:-1])
-            yield pa.record_batch(
-                [pa.array(nodes), pa.array(sizes), pa.array(map(_bitmap, each), pa.binary()), pa.array([s.tobytes() for s in each], pa.binary())],
-                names=["node", "size", "map", "shingles"],
-            )
+            yield pa.record_batch([pa.array(nodes), pa.array([s.tobytes() for s in each], pa.binary())], names=["node", "shingles"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     given = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    rows = stored(given.mapInArrow(measured, f"id {kind}, n_shingles bigint, node bigint"), "sets")
+    rows = stored(given.mapInArrow(measured, f"id {kind}, n_shingles bigint, node bigint, map binary"), "sets")
 
     # any order of shingles gives the same links; this one gives few comparisons
     frequent = given.select("text").mapInArrow(counted, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
@@ -160,13 +166,23 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_column: s
     tiles = given.select("text").mapInArrow(tiled, "tile bigint, node bigint")
     members = stored(tiles.withColumn("first", F.min("node").over(by_tile)).withColumn("last", F.max("node").over(by_tile)).where("first < last").drop("last").distinct(), "tiles")
 
-    owners = rows.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("id").alias("id")).select("id").distinct()
-    sets = stored(given.join(owners, "id", "left_semi").select("text").mapInArrow(listed, "node bigint, size bigint, map binary, shingles binary").dropDuplicates(["node"]), "shingles")
+    met = rows.join(members.select("node").distinct(), "node", "left_semi")
+    sketches = stored(met.groupBy("node").agg(F.min_by(F.struct("id", F.col("n_shingles").alias("size"), "map"), "id").alias("one")).select("node", "one.*"), "sketches")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """Those of the pairs that link. Shingles are taken from the texts
+        again, for the few sets that the bitmaps leave."""
+        near = stored(_possible(pairs, sketches, percent), "near")
+        nodes = near.select("a").union(near.select("b")).distinct().withColumnRenamed("a", "node")
+        owners = sketches.join(nodes, "node", "left_semi").select("id").distinct()
+        sets = given.join(owners, "id", "left_semi").select("text").mapInArrow(listed, "node bigint, shingles binary")
+        sets = stored(sets.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "shingles")
+        return stored(_alike(near, sets, percent), "links")
 
     # each set against the first of its tiles, and then what that leaves open
     met = members.where("node != first").groupBy("node", "first").agg(F.count("*").alias("n"))
     nearest = met.groupBy("node").agg(F.max_by("first", F.struct("n", "first")).alias("b")).select(F.col("node").alias("a"), "b")
-    links = stored(_verified(nearest, sets, percent), "links")
+    links = linked(nearest)
 
     def apart(links: DataFrame) -> DataFrame:
         """Members of tiles that hold more than one component."""
@@ -179,12 +195,12 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_column: s
     heads = apart(links).groupBy("tile", "root").agg(F.min("node").alias("a"))
     pairs = heads.withColumn("b", F.min_by("a", "root").over(by_tile)).where("a != b").select("a", "b").distinct()
     done = stored(pairs, "pairs")
-    links = links.union(stored(_verified(done, sets, percent), "links"))
+    links = links.union(linked(done))
     left = apart(links)
     other = left.select("tile", F.col("node").alias("b"), F.col("root").alias("other"))
     pairs = left.join(other, "tile").where("root < other").select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
     pairs = pairs.join(done.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti")
-    roots = components(links.union(stored(_verified(pairs, sets, percent), "links")))
+    roots = components(links.union(linked(pairs)))
 
     classed = rows.where("node IS NOT NULL").join(roots, "node", "left").select("id", "n_shingles", F.coalesce("root", "node").alias("class"))
     least = classed.groupBy("class").agg(F.min("id").alias("component_id"))
