@@ -100,9 +100,9 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int
             yield pa.record_batch([rows, chunk.column("label")], names=["row", "label"])
 
     found = sample(docs, labels, label, most, id_column, text_column).mapInArrow(run, "row array<double>, label int").toArrow()
-    rows = np.array(found["row"].to_pylist(), np.float64).reshape(len(found), -1)
+    rows = np.array(found["row"].to_pylist(), np.float64) if len(found) else np.zeros((0, 1))
     y = found["label"].to_numpy().astype(np.float64)
-    order = np.lexsort([*rows.T, y]) if len(rows) else slice(0)  # the same trees in whatever order rows come
+    order = np.lexsort([*rows.T, y])  # the same trees in whatever order rows come
     return fit(rows[order], y[order])
 
 
