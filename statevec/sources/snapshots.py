@@ -88,6 +88,10 @@ def _values_ok(values: Column) -> Column:
     return ok
 
 
+#: Stands behind a body while it is parsed.
+BODY_END = "end of snapshot body"
+
+
 def parse_envelopes(landed: DataFrame) -> DataFrame:
     """Classify every landed file and expose its snapshot time and vectors.
 
@@ -98,17 +102,21 @@ def parse_envelopes(landed: DataFrame) -> DataFrame:
     ``array<array<variant>>``, null unless status is ok), keeping the input
     columns.
 
-    The body is wrapped in ``[...]`` before parsing, so trailing text after
-    the object, or a second object, makes the file malformed. Each body is
+    The body is parsed as the first item of a list that ends in a marker, so
+    trailing text after the object, a bracket included, or a second object
+    makes the file malformed. Each body is
     parsed once; callers select on ``status`` with :func:`explode_vectors`
     rather than a filter, so the optimizer never copies the parse into a
     pushed-down predicate.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f', "{BODY_END}"]')))
     parsed = landed.withColumn("_wrapped", _as_list(wrapped))
     items = F.col("_wrapped")
     parsed = parsed.withColumn(
-        "_doc", F.when(F.array_size(items) == 1, F.element_at(items, 1))
+        "_doc", F.when(
+            (F.array_size(items) == 2) & (F.try_variant_get(F.get(items, 1), "$", "string") == BODY_END),
+            F.get(items, 0),
+        )
     ).drop("_wrapped")
 
     d = F.col("_doc")

@@ -97,23 +97,37 @@ class TableStore:
         return f"{self.root}/{_check_name(name)}"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(name))
+        """True when the table is stored under the root, whichever session
+        or store wrote it; it is then registered in the catalog."""
+        return self.spark.catalog.tableExists(self.qualified(name)) or self._reopen(name)
 
-    def has(self, name: str) -> bool:
-        """True when the table exists in the catalog or has a committed version."""
-        return self.exists(name) or self._read_pointer(name) is not None
+    has = exists
 
     def read(self, name: str) -> DataFrame:
-        """Scan a whole table.
+        """Scan a whole table, also one written by an earlier session."""
+        self.exists(name)
+        return self.spark.table(self.qualified(name))
 
-        A replaced table written by an earlier session is found through its
-        version pointer and registered again.
-        """
-        if not self.exists(name):
-            version = self._read_pointer(name)
+    def _reopen(self, name: str) -> bool:
+        """Register a table that storage holds and the catalog doesn't know."""
+        fs, served = self._fs_path(f"{self.path(name)}/_served")
+        if fs.exists(served):
+            source, *columns = (st.getPath().getName().split("=", 1)[1] for st in sorted(fs.listStatus(served), key=lambda st: st.getPath().getName()))
+            version = self._read_pointer(source)
             if version is not None:
-                self._point_view(name, version)
-        return self.spark.table(self.qualified(name))
+                self._point_view(name, version, columns)
+            return version is not None
+        version = self._read_pointer(name)
+        if version is not None:
+            self._point_view(name, version)
+            return True
+        fs, folder = self._fs_path(self.path(name))
+        if not fs.exists(folder) or all(st.getPath().getName()[0] in "_." for st in fs.listStatus(folder)):
+            return False
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} USING {self.fmt} LOCATION '{self.path(name)}'")
+        if any(c.isPartition for c in self.spark.catalog.listColumns(self.qualified(name))):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
+        return True
 
     # Append-only tables --------------------------------------------------
 
@@ -182,11 +196,11 @@ class TableStore:
         self._point_view(name, version)
         if serve is not None:
             served, columns = serve
-            cols = ", ".join(f"`{c}`" for c in columns)
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {self.qualified(served)} AS "
-                f"SELECT {cols} FROM {self.fmt}.`{version}`"
-            )
+            # empty files name the source and columns for later sessions
+            for i, part in enumerate([name, *columns]):
+                fs, note = self._fs_path(f"{self.path(served)}/_served/{i:03d}={part}")
+                fs.create(note, True).close()
+            self._point_view(served, version, columns)
         return self.spark.read.format(self.fmt).load(version)
 
     def read_before(self, name: str, batch_id: int) -> DataFrame | None:
@@ -278,10 +292,11 @@ class TableStore:
             self._remove_own_version(previous)
         return counter
 
-    def _point_view(self, name: str, version: str) -> None:
+    def _point_view(self, name: str, version: str, columns: list[str] | None = None) -> None:
+        cols = ", ".join(f"`{c}`" for c in columns) if columns else "*"
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.qualified(name)} AS "
-            f"SELECT * FROM {self.fmt}.`{version}`"
+            f"SELECT {cols} FROM {self.fmt}.`{version}`"
         )
 
     # Commit markers: after a version folder is completely written, an empty

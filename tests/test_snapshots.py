@@ -128,3 +128,10 @@ def test_read_snapshots_classifies_files(spark, scratch):
         f.write(body(states=[vector()])[:-4])
     statuses = sorted(r["status"] for r in S.read_snapshots(spark, scratch).collect())
     assert statuses == ["malformed", "ok"]
+
+
+def test_text_after_the_object_is_malformed(spark):
+    good = body(time=BASE, states=[vector()])
+    bodies = [good, good + "]", good + "] more", good + " more", f"{good}, {good}", ""]
+    rows = S.parse_envelopes(landed(spark, bodies)).orderBy("file_id").collect()
+    assert [r["status"] for r in rows] == ["ok"] + ["malformed"] * 5

@@ -94,6 +94,22 @@ def test_clean_stream_matches_a_batch_rebuild(spark, scratch):
     assert [r["icao24"] for r in live] == ["a00003"]
 
 
+def test_clean_stream_goes_on_under_another_store(spark, scratch):
+    landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
+    for n, (start, stop) in enumerate(((0, 2), (2, 4))):
+        # another catalog schema knows none of the tables, as a new session would
+        store = TableStore(spark, f"{scratch}/tables", database=f"session_{n}")
+        _deliver(spark, landing, start, stop)
+        _run([J.start_clean_stream(spark, landing, store, ckpt, refresh=list(J.METRICS), max_files_per_trigger=1)])
+    store = TableStore(spark, f"{scratch}/tables", database="session_2")
+    expected = C.build_silver(S.stamp_ingestion(S.decode_states(_all_files(spark)), F.lit(None)))
+    key = ["icao24", "latitude", "snapshot_ts", "on_ground"]
+    clean = store.read(J.CLEAN_TABLE).select(key)
+    assert sorted(map(tuple, clean.collect())) == sorted(map(tuple, expected.select(key).collect()))
+    served = {tuple(r) for r in store.read("gold_traffic_by_snapshot").collect()}
+    assert served == {tuple(r) for r in M.traffic_by_snapshot(expected).collect()}
+
+
 def test_quality_stream_counts(spark, scratch):
     landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
     store = TableStore(spark, f"{scratch}/tables", database="quality_test")
