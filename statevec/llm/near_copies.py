@@ -27,8 +27,8 @@ from statevec.llm.words import Words, shingles
 BITMAP = 1024
 #: Shingles are counted in so many buckets (as a power of two), and a task
 #: reports those that it has met often.
-BUCKET_BITS = 20
-OFTEN = 4
+BUCKET_BITS = 21
+OFTEN = 2
 
 
 def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,11 +132,12 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_column: s
             yield pa.record_batch([chunk.column("id"), pa.array(sizes), pa.array(nodes, mask=sizes == 0), maps], names=["id", "n_shingles", "node", "map"])
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(1 << BUCKET_BITS, np.int64)
+        n = np.zeros(1 << BUCKET_BITS, np.int32)
         for chunk in text_chunks(batches):
-            n += np.bincount(_bucket(shingle_sets(chunk.column("text"), width)[0]), minlength=len(n))
+            bucket, more = np.unique(_bucket(shingle_sets(chunk.column("text"), width)[0]), return_counts=True)
+            n[bucket] += more
         often = np.flatnonzero(n >= OFTEN + 4 * n.mean())
-        yield pa.record_batch([pa.array(often), pa.array(n[often])], names=["bucket", "n"])
+        yield pa.record_batch([pa.array(often), pa.array(n[often].astype(np.int64))], names=["bucket", "n"])
 
     def tiled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, often = set(), shared.value
@@ -160,7 +161,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_column: s
     frequent = given.select("text").mapInArrow(counted, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     often = np.zeros(1 << BUCKET_BITS, np.int32)
     often[frequent["bucket"].to_numpy()] = np.minimum(frequent["n"].to_numpy(), (1 << 31) - 1)
-    shared = docs.sparkSession.sparkContext.broadcast(often)  # 4 MB, whatever the input
+    shared = docs.sparkSession.sparkContext.broadcast(often)  # 8 MB, whatever the input
 
     by_tile = Window.partitionBy("tile")
     tiles = given.select("text").mapInArrow(tiled, "tile bigint, node bigint")
