@@ -32,19 +32,24 @@ LEAST_SIMILARITY = 0.8
 ITEMS_A_PASS = 20_000
 
 
-def _fingerprints(words: np.ndarray, starts: np.ndarray, length: int, sums: np.ndarray | None = None) -> np.ndarray:
-    """SimHashes of ``words[start : start + length]``."""
-    sums = _bit_sums(words) if sums is None else sums
+def _fingerprints(sums: np.ndarray, starts: np.ndarray, length: int, lane: type) -> np.ndarray:
+    """SimHashes of the ``length`` words from each start on, by ``_bit_sums``."""
     pairs = max(length - 1, 1)
-    ones = sums[starts + pairs] - sums[starts]
-    return np.packbits(2 * ones > pairs, axis=1).view(np.uint64)[:, 0]
+    ones = np.ascontiguousarray((sums.take(starts + pairs, axis=1) - sums.take(starts, axis=1)).T).view(lane)
+    return np.packbits(ones > pairs // 2, axis=1).view(np.uint64)[:, 0]
 
 
-def _bit_sums(words: np.ndarray) -> np.ndarray:
-    """For each bit, how many word pairs before each place have it set."""
+def _bit_sums(words: np.ndarray, lane: type) -> np.ndarray:
+    """For each bit, how many word pairs before each place have it set.
+
+    Several counters share one 64-bit integer, each in a lane of its own. Sums
+    run over from lane to lane, but the difference of two doesn't, as long as
+    a lane can hold the number of pairs between them.
+    """
     pairs = mix(words * np.uint64(3) + np.append(words[1:], np.uint64(0)))
-    sums = np.zeros((len(words) + 1, 64), np.int32)
-    np.cumsum(np.unpackbits(pairs.view(np.uint8).reshape(-1, 8), axis=1), axis=0, out=sums[1:])
+    bits = np.unpackbits(pairs.view(np.uint8).reshape(-1, 8), axis=1).astype(lane, copy=False).view(np.uint64)
+    sums = np.zeros((bits.shape[1], len(words) + 1), np.uint64)
+    np.cumsum(np.ascontiguousarray(bits.T), axis=1, out=sums[:, 1:])
     return sums
 
 
@@ -83,6 +88,11 @@ class Items:
         cuts = np.cumsum(found.counts)[:-1]
         return list(zip(np.split(found.hashes(), cuts), np.split(found.ends - found.starts, cuts)))
 
+    @cached_property
+    def lane(self) -> type:
+        """An integer type that can count the word pairs of every item."""
+        return np.uint8 if max((len(words) for words, _ in self._words), default=0) < 256 else np.uint32
+
     @cached_property
     def by_length(self) -> dict[int, tuple[int, np.ndarray, np.ndarray, np.ndarray, list]]:
         """For each window length: the step of windows, all fingerprints, the
@@ -93,7 +103,7 @@ class Items:
             length = (len(words) - step + 1) // step * step
             if length:
                 some = np.arange(step)
-                for first, mark in zip(some.tolist(), _fingerprints(words, some, length).tolist()):
+                for first, mark in zip(some.tolist(), _fingerprints(_bit_sums(words, self.lane), some, length, self.lane).tolist()):
                     groups.setdefault((length, step), []).append((mark, item, first))
         return {length: (step, *self._table(found)) for (length, step), found in groups.items()}
 
@@ -115,14 +125,14 @@ class Items:
         hashes, sizes = words.hashes(), words.ends - words.starts
         ends = np.cumsum(words.counts)
         begins = ends - words.counts
-        sums, best, tried = _bit_sums(hashes), {}, set()
+        sums, best, tried = _bit_sums(hashes, self.lane), {}, set()
         for length, (step, marks, item, first, tables) in self.by_length.items():
             many = np.maximum((words.counts - length) // step + 1, 0)
             text = np.repeat(np.arange(len(many)), many)
             starts = begins[text] + step * (np.arange(len(text)) - np.repeat(np.cumsum(many) - many, many))
             if not len(starts):
                 continue
-            prints = _fingerprints(hashes, starts, length, sums)
+            prints = _fingerprints(sums, starts, length, self.lane)
             for block, (cuts, entries) in zip(prints.view(np.uint16).reshape(-1, 4).T, tables):
                 low = cuts[block]
                 n = cuts[block.astype(np.int64) + 1] - low
