@@ -23,7 +23,9 @@ from statevec.llm.words import Words, per_text
 SHARD_TOKENS = 1 << 20
 #: Words whose ids a worker keeps before it starts afresh (about 80 MB).
 KEPT_WORDS = 400_000
-
+#: What marks a token that ends a word, and how many words are encoded at once.
+WORD_END = "</w>"
+JOINED = 2000
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(ord("a"), ord("z") + 1), *range(ord("A"), ord("Z") + 1)]] = True
@@ -40,13 +42,28 @@ class WordEncoder:
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        self.bits = (self.tokenizer.get_vocab_size() - 1).bit_length()
+        vocabulary = self.tokenizer.get_vocab()
+        self.bits = max(vocabulary.values()).bit_length()
+        self.final = np.zeros(1 << self.bits, bool)  # tokens that end a word
+        self.final[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known, self.entry = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # hashes in order, and whose ids are whose
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _learn(self, words: list[bytes], at_once: int) -> None:
+        """Keep the ids of some words. Those of letters alone are encoded
+        ``JOINED`` at a time, as the ends of words can be told by their tokens."""
+        texts = [b" ".join(words[k : k + at_once]).decode() for k in range(0, len(words), at_once)]
+        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *found])
+        ends = np.flatnonzero(self.final[ids]) + 1 if at_once > 1 else np.cumsum([len(f) for f in found], dtype=np.int64)
+        if len(ends) != len(words):  # this tokenizer doesn't mark them
+            return self._learn(words, 1)
+        self.ids = np.concatenate([self.ids, ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + ends])
+
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids joined, and each text's number of ids."""
         if len(self.known) > KEPT_WORDS:
@@ -59,16 +76,19 @@ class WordEncoder:
         words.ends[marked] = marks
         words.starts, words.ends = np.insert(words.starts, marked + 1, marks), np.insert(words.ends, marked + 1, marks + 1)
         distinct, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        hashes = distinct.tolist()
-        if new := [i for i, h in enumerate(hashes) if h not in self.known]:
-            at = first[new]
+        new = np.flatnonzero(~np.isin(distinct, self.known, assume_unique=True))
+        if len(new):
+            starts, ends = words.starts[first[new]], words.ends[first[new]]
+            upto = np.concatenate([[0], np.cumsum(_LETTER.take(words.letters), dtype=np.int64)])
+            plain = upto[ends] - upto[starts] == ends - starts
             data = words.letters.tobytes()
-            texts = [data[a:b].decode() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            self.known.update(zip([hashes[i] for i in new], range(len(self.known), len(self.known) + len(new))))
-            self.ids = np.concatenate([self.ids, np.array([i for ids in found for i in ids], np.uint32)])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found])])
-        at = np.fromiter(map(self.known.__getitem__, hashes), np.int64, len(hashes))[which]
+            for some, at_once in ((plain, JOINED), (~plain, 1)):
+                if some.any():
+                    place = np.searchsorted(self.known, distinct[new[some]])
+                    self.entry = np.insert(self.entry, place, len(self.entry) + np.arange(len(place)))
+                    self.known = np.insert(self.known, place, distinct[new[some]])
+                    self._learn([data[a:b] for a, b in zip(starts[some].tolist(), ends[some].tolist())], at_once)
+        at = self.entry[np.searchsorted(self.known, distinct)][which]
         sizes = self.ends[at + 1] - self.ends[at]
         upto = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.arange(upto[-1]) + np.repeat(self.ends[at] - upto[:-1], sizes)]
