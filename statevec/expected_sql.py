@@ -172,12 +172,14 @@ def statements() -> dict[str, str]:
         "envelope_validation",
         "silver_incremental_merge",
         "bronze_compact_partitioned",
+        "aircraft_flights",
     ]
     out = {name: load(name) for name in direct}
     out["silver_build"] = load("clean_rows")
     out["country_traffic_from_raw"] = over_clean_rows_of("country_traffic")
     out["altitude_distribution_from_raw"] = over_clean_rows_of("altitude_distribution")
     out["traffic_by_snapshot_from_raw"] = over_clean_rows_of("traffic_by_snapshot")
+    out["snapshot_gaps"] = over_clean_rows_of("snapshot_gaps")
     out["boxed_country_traffic"] = over_clean_rows_of("country_traffic", raw_filter="filter_bbox")
     out["layer_counts"] = layer_counts()
     out["gold_build"] = gold_build()

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from statevec.operators import clean as clean_ops
+from statevec.operators import flights
 from statevec.operators import metrics as M
 from statevec.plans.bronze import ingest_files
 from statevec.plans.layers import rebuild_gold, rebuild_silver
@@ -85,6 +86,11 @@ def latest_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.latest_observations(read_input(spark, tables_dir, CLEAN))
 
 
+def aircraft_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every aircraft's sightings joined into flights: start, end, distance, take-off and landing."""
+    return flights.aircraft_flights(read_input(spark, tables_dir, CLEAN))
+
+
 # Reports over the raw history -------------------------------------------
 
 
@@ -145,6 +151,12 @@ def traffic_by_snapshot_from_raw(spark: SparkSession, tables_dir: str) -> DataFr
     return M.traffic_by_snapshot(clean_ops.build_silver(read_input(spark, tables_dir, RAW)))
 
 
+def snapshot_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five-minute slots without clean rows, and how many raw rows had been loaded for each."""
+    raw = read_input(spark, tables_dir, RAW)
+    return M.snapshot_gaps(raw, clean_ops.build_silver(raw))
+
+
 def boxed_country_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country traffic inside the capture box; the box filter reaches the
     Parquet scan, and rows outside it never take part in deduplication."""

@@ -92,6 +92,31 @@ def traffic_by_snapshot(clean: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_gaps(raw: DataFrame, clean: DataFrame, seconds: int = 300) -> DataFrame:
+    """Slots of the time series without clean rows, and the raw rows in each.
+
+    Slots start at whole multiples of ``seconds`` since the epoch and run from
+    the earliest raw snapshot to the latest. No raw rows in a gap means that
+    nothing was loaded; otherwise every row there was invalid, or repeated a
+    contact that another snapshot keeps. Rows are counted by slot before they
+    meet, so what is joined grows with the time covered only.
+    """
+    slot = lambda at: (at - F.pmod(at, F.lit(seconds))).alias("slot")
+    loaded = (
+        raw.where(F.col("snapshot_time").isNotNull())
+        .groupBy(slot(F.col("snapshot_time")))
+        .agg(F.count(F.lit(1)).alias("raw_rows"))
+    )
+    span = loaded.agg(F.min("slot").alias("first"), F.max("slot").alias("last")).where("first IS NOT NULL")
+    grid = span.select(F.explode(F.sequence("first", "last", F.lit(seconds).cast("bigint"))).alias("slot"))
+    kept = clean.select(slot(F.unix_seconds("snapshot_ts"))).distinct()
+    return (
+        grid.join(kept, "slot", "left_anti")
+        .join(loaded, "slot", "left")
+        .select(F.timestamp_seconds("slot").alias("slot_start"), F.coalesce("raw_rows", F.lit(0)).alias("raw_rows"))
+    )
+
+
 def newest_snapshot_positions(clean: DataFrame) -> DataFrame:
     """Positions of every observation kept under the newest snapshot.
 

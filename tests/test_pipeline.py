@@ -2,15 +2,16 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from statevec.operators import clean as C
 from statevec.plans import maintenance as MT
-from statevec.plans.bronze import RAW_TABLE
+from statevec.plans.bronze import RAW_TABLE, ingest_files
 from statevec.plans.merge import merge_into_clean
 from statevec.plans.pipeline import replay, run_pipeline
 from statevec.sources.tables import TableStore
-from tests.rows import BASE, body, edge_raw, landed, vector
+from tests.rows import BASE, body, edge_raw, landed, ts, vector
 
 
 def _rows(df):
@@ -100,3 +101,28 @@ def test_incremental_runs_equal_full_rebuilds(spark, scratch):
     assert _rows(fast.read("silver").drop("ingested_at")) == _rows(full.read("silver").drop("ingested_at"))
     for name in ("gold_country_traffic", "gold_altitude_bands", "gold_traffic_by_snapshot"):
         assert _rows(fast.read(name)) == _rows(full.read(name)), name
+
+
+def test_incremental_run_picks_up_after_a_stopped_one(spark, scratch):
+    store = TableStore(spark, f"{scratch}/t", database="recover_test")
+    file = lambda i: landed(spark, [body(time=BASE + 300 * i, states=[vector(icao=f"b{i}", contact=BASE + i)])], start_id=i)
+    assert run_pipeline(store, file(1), incremental=True)["silver"] == 1
+    ingest_files(store, file(2))  # a run that stopped after its append
+    third = run_pipeline(store, file(3), ingested_at=ts(BASE + 5000), incremental=True)
+    assert (third["bronze"], third["valid"], third["silver"]) == (3, 3, 3)
+    # two runs that are given one instant
+    fourth = run_pipeline(store, file(4), ingested_at=ts(BASE + 5000), incremental=True)
+    assert (fourth["bronze"], fourth["valid"], fourth["silver"]) == (4, 4, 4)
+    assert _rows(store.read("silver")) == _rows(C.build_silver(store.read(RAW_TABLE)))
+
+
+def test_boxed_run_loads_positions_inside_the_box(spark, scratch):
+    store = TableStore(spark, f"{scratch}/t", database="boxed_test")
+    files = landed(spark, [body(states=[vector(), vector(icao="b1", lat=60.0), vector(icao="b2", lat=None)]),
+                           body(time=BASE + 300, states=[vector(icao="b3", lon=10.0)]), body(time=None, states=[])])
+    counts = run_pipeline(store, files, box=C.DEFAULT_BOX)
+    assert (counts["files_loaded"], counts["files_rejected"], counts["outside_box"]) == (2, 1, 3)
+    assert (counts["bronze"], counts["valid"], counts["rejected"], counts["silver"]) == (1, 1, 0, 1)
+    with pytest.raises(ValueError):
+        run_pipeline(store, files, box=(50.0, 25.0, -125.0, -65.0))
+    assert store.read(RAW_TABLE).count() == 1
