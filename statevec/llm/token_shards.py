@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -52,12 +53,12 @@ class WordEncoder:
         self.known, self.entry = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # hashes in order, and whose ids are whose
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _learn(self, words: list[bytes], at_once: int) -> None:
+    def _learn(self, words: list[str], at_once: int) -> None:
         """Keep the ids of some words. Those of letters alone are encoded
         ``JOINED`` at a time, as the ends of words can be told by their tokens."""
-        texts = [b" ".join(words[k : k + at_once]).decode() for k in range(0, len(words), at_once)]
-        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ids = np.concatenate([np.zeros(0, np.uint32), *found])
+        texts = [" ".join(words[k : k + at_once]) for k in range(0, len(words), at_once)]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), np.uint32)
         ends = np.flatnonzero(self.final[ids]) + 1 if at_once > 1 else np.cumsum([len(f) for f in found], dtype=np.int64)
         if len(ends) != len(words):  # this tokenizer doesn't mark them
             return self._learn(words, 1)
@@ -79,15 +80,15 @@ class WordEncoder:
         new = np.flatnonzero(~np.isin(distinct, self.known, assume_unique=True))
         if len(new):
             starts, ends = words.starts[first[new]], words.ends[first[new]]
-            upto = np.concatenate([[0], np.cumsum(_LETTER.take(words.letters), dtype=np.int64)])
-            plain = upto[ends] - upto[starts] == ends - starts
             data = words.letters.tobytes()
+            texts = [data[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())]
+            plain = np.fromiter(map(str.isalpha, texts), bool, len(texts))
             for some, at_once in ((plain, JOINED), (~plain, 1)):
                 if some.any():
                     place = np.searchsorted(self.known, distinct[new[some]])
                     self.entry = np.insert(self.entry, place, len(self.entry) + np.arange(len(place)))
                     self.known = np.insert(self.known, place, distinct[new[some]])
-                    self._learn([data[a:b] for a, b in zip(starts[some].tolist(), ends[some].tolist())], at_once)
+                    self._learn(list(compress(texts, some)), at_once)
         at = self.entry[np.searchsorted(self.known, distinct)][which]
         sizes = self.ends[at + 1] - self.ends[at]
         upto = np.concatenate([[0], np.cumsum(sizes)])
