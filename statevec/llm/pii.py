@@ -1,37 +1,44 @@
 """Personal data in texts: entities, and words that give them away.
 
 Email addresses, IP addresses, card and phone numbers are found by their form.
-When they are blanked out, words beside them may still tell whom or what they
-named. How much a word tells is estimated from all documents: the more of its
-appearances beside any entity are beside one particular entity, compared with
-that entity's share of all, the more bits it discloses. Words beyond a
-threshold are generalised next to that entity, and removed beyond a higher one.
+When they are blanked out, other words of a text may still tell whom or what
+they named. How much a word tells is estimated from all documents: the more of
+the documents with the word hold one particular entity, compared with that
+entity's share of all documents, the more bits it discloses. Words beyond a
+threshold are generalised wherever they stand in texts with that entity, and
+removed beyond a higher one.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from statevec.llm.arrow import text_chunks, texts_of
+from statevec.llm.words import Words, shingles
 from statevec.sources.tables import work_root
 
 #: Kinds in the order in which spans are listed. ``term`` are generalised
 #: words, ``name`` removed ones.
 KINDS = ("email", "ip", "card", "phone", "term", "name")
 
-#: Words on each side of an entity that may disclose it.
-REACH = 3
-#: Different surroundings in which a word must stand beside an entity.
+#: How many times as many texts must hold word and entity together as come from
+#: any one source, a text and its copies.
 LEAST_SUPPORT = 3
-#: Bits a word discloses, and the share of its appearances beside the entity.
+#: Bits a word discloses, and the share of its documents that hold the entity.
 LEAST_BITS = 5.0
 GENERALISE_SHARE, REMOVE_SHARE = 0.5, 0.8
+#: Words a task counts before it passes the counts on.
+MOST_COUNTED = 400_000
+#: Words in a run by which copies of a text are told from other texts.
+WIDTH = 5
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -78,58 +85,104 @@ def entities(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _beside(text: str, found: list[tuple[str, int, int]]) -> Iterator[dict]:
-    """Words within reach of each entity that are no part of any, with hashes
-    of the entity, the word and the surroundings."""
-    hashed = lambda s: xxhash.xxh3_64_intdigest(s) - (1 << 63)
+def _hashed(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
+
+
+def _places(text: str, found: list[tuple[str, int, int]]) -> dict[str, list[tuple[int, int]]]:
+    """Where each word stands, in small letters, unless it is part of an entity."""
     spans = sorted((a, b) for _, a, b in found)
-    for kind, start, end in found:
-        low, high = max(0, start - 40 * REACH), end + 40 * REACH
-        around = [m for m in _WORD.finditer(text, low, high) if not any(a < m.end() and m.start() < b for a, b in spans if a < high and b > low)]
-        near = [m for m in around if m.end() <= start][-REACH:] + [m for m in around if m.start() >= end][:REACH]
-        if near:
-            setting = hashed("\0".join(m[0].lower() for m in near))
-            entity = hashed(f"{kind}:{text[start:end].lower()}")
-            for m in near:
-                yield {"entity": entity, "term": hashed(m[0].lower()), "setting": setting, "start": m.start(), "end": m.end()}
+    places: dict[str, list[tuple[int, int]]] = {}
+    at = behind = 0  # entities that start before the word's end, and the last end of them
+    for m in _WORD.finditer(text):
+        while at < len(spans) and spans[at][0] < m.end():
+            behind = max(behind, spans[at][1])
+            at += 1
+        if behind <= m.start():
+            places.setdefault(m[0].lower(), []).append(m.span())
+    return places
+
+
+def _sources(texts: list[str]) -> list[int]:
+    """The least shingle of each text: most copies of a text share it, also
+    with some words changed, and other texts don't."""
+    words = Words.of(pa.array(texts, pa.string()), lower=True, marks=False)
+    found, _, many = shingles(words.hashes(), words.counts, WIDTH)
+    return [int(part.min()) - (1 << 63) if len(part) else 0 for part in np.split(found, np.cumsum(many)[:-1])]
 
 
 _SPAN = "struct<kind:string,start:int,end:int>"
-_NEAR = "struct<entity:bigint,term:bigint,setting:bigint,start:int,end:int>"
+_PLACES = "array<struct<start:int,end:int>>"
+_SCANNED = f"text_key bigint, again boolean, entities array<{_SPAN}>, held array<bigint>, source bigint, words array<struct<term:bigint,places:{_PLACES}>>, term bigint, n bigint"
+
+
+def _scan(docs: DataFrame, repeated: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Entities of every text, and for texts that hold any, hashes of them
+    (``held``) and all other words with their places. ``text_key`` tells
+    different texts under one id apart; ``again`` marks repetitions of a text.
+
+    Further rows, those with a ``term``, say in how many different texts each
+    word stands; a word has several of them, which add up.
+    """
+    span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+    places = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    words = pa.struct([("term", pa.int64()), ("places", places)])
+    kinds = {"text_key": pa.int64(), "again": pa.bool_(), "entities": pa.list_(span), "held": pa.list_(pa.int64()), "source": pa.int64(), "words": pa.list_(words), "term": pa.int64(), "n": pa.int64()}
 
+    def rows(id_: pa.DataType, length: int, **columns: pa.Array) -> pa.RecordBatch:
+        return pa.record_batch([columns.get(name, pa.nulls(length, type_)) for name, type_ in {"id": id_, **kinds}.items()], names=["id", *kinds])
 
-def _scan(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Entities of every text, and the words beside them. ``text_key`` tells
-    different texts under one id apart."""
+    def counted(id_: pa.DataType, counts: Counter) -> Iterator[pa.RecordBatch]:
+        terms, n = pa.array([_hashed(w) for w in counts], pa.int64()), pa.array(list(counts.values()), pa.int64())
+        for start in range(0, len(terms), 1 << 16):
+            some = terms.slice(start, 1 << 16)
+            yield rows(id_, len(some), term=some, n=n.slice(start, 1 << 16))
+        counts.clear()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-        near = pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("setting", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
+        counts, id_ = Counter(), pa.null()
         for chunk in text_chunks(batches):
-            texts = texts_of(chunk)
+            id_, texts, again = chunk.column("id").type, texts_of(chunk), chunk.column("again").to_pylist()
             found = [entities(t) for t in texts]
-            spans = pa.array([[dict(zip(("kind", "start", "end"), f)) for f in all_] for all_ in found], pa.list_(span))
-            beside = pa.array([list(_beside(t, f)) if f else [] for t, f in zip(texts, found)], pa.list_(near))
-            yield pa.record_batch([chunk.column(0), chunk.column(1), spans, beside], names=["id", "text_key", "entities", "beside"])
+            stands = [_places(t, f) if f else {} for t, f in zip(texts, found)]
+            for text, some, where, known in zip(texts, found, stands, again):
+                if not known:
+                    counts.update(where.keys() if some else set(map(str.lower, set(_WORD.findall(text)))))
+            holders = [i for i, f in enumerate(found) if f]
+            source = dict(zip(holders, _sources([texts[i] for i in holders]) if holders else []))
+            yield rows(
+                id_, len(texts), id=chunk.column("id"), text_key=chunk.column("text_key"), again=chunk.column("again"),
+                entities=pa.array([[dict(zip(("kind", "start", "end"), f)) for f in all_] for all_ in found], kinds["entities"]),
+                held=pa.array([list({_hashed(f"{kind}:{t[a:b].lower()}") for kind, a, b in f}) for t, f in zip(texts, found)], kinds["held"]),
+                source=pa.array([source.get(i) for i in range(len(texts))], pa.int64()),
+                words=pa.array([[{"term": _hashed(w), "places": [{"start": a, "end": b} for a, b in at]} for w, at in where.items()] for where in stands], kinds["words"]),
+            )
+            if len(counts) > MOST_COUNTED:
+                yield from counted(id_, counts)
+        if counts:
+            yield from counted(id_, counts)
 
     kind = docs.schema[id_column].dataType.simpleString()
     given = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_key"), F.col(text_column).alias("text"))
-    return given.mapInArrow(run, f"id {kind}, text_key bigint, entities array<{_SPAN}>, beside array<{_NEAR}>")
+    again = F.coalesce(F.col("id") != F.col("first"), F.lit(False)).alias("again")
+    return given.join(repeated, "text_key", "left").select("id", "text_key", "text", again).mapInArrow(run, f"id {kind}, {_SCANNED}")
 
 
-def disclosures(beside: DataFrame) -> DataFrame:
+def disclosures(together: DataFrame, counts: DataFrame, every: DataFrame) -> DataFrame:
     """How strongly words disclose entities: ``entity``, ``term``, ``bits``
-    and ``share``, for pairs beyond the thresholds. Repeated surroundings
-    count once, so copies of a text prove nothing."""
-    seen = beside.select("entity", "term", "setting").distinct()
-    pairs = seen.groupBy("entity", "term").agg(F.count("*").alias("both"))
-    terms = pairs.groupBy("term").agg(F.sum("both").alias("with_term"))
-    of_entity = pairs.groupBy("entity").agg(F.sum("both").alias("with_entity"))
-    every = pairs.agg(F.sum("both").alias("every"))
-    often = pairs.where(F.col("both") >= LEAST_SUPPORT)
+    and ``share``, for pairs beyond the thresholds.
+
+    ``together`` has a row for each different text, entity and word in it,
+    with the text's ``source`` and the number of texts ``with_entity``;
+    ``counts`` the texts with each word, in parts ``n``; ``every`` the number
+    of all. Copies of one text prove nothing, however many there are.
+    """
+    by_source = together.groupBy("entity", "with_entity", "term", "source").agg(F.count("*").alias("n"))
+    pairs = by_source.groupBy("entity", "with_entity", "term").agg(F.sum("n").alias("both"), F.max("n").alias("most"))
+    terms = counts.groupBy("term").agg(F.sum("n").alias("with_term"))
     share = F.col("both") / F.col("with_term")
     return (
-        often.join(terms, "term").join(of_entity, "entity").join(F.broadcast(every))  # one row
+        pairs.where(F.col("both") >= LEAST_SUPPORT * F.col("most")).join(terms, "term").join(F.broadcast(every))  # one row
         .select("entity", "term", share.alias("share"), F.log2(share * F.col("every") / F.col("with_entity")).alias("bits"))
         .where((F.col("bits") >= LEAST_BITS) & (F.col("share") >= GENERALISE_SHARE))
     )
@@ -143,21 +196,33 @@ def find(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
     each row given; a null or empty text has none. Other columns are not read.
     """
     folder = f"{work_root(docs.sparkSession)}/pii-{uuid4().hex}"
-    _scan(docs, id_column, text_column).write.parquet(folder)  # read twice below
-    scanned = docs.sparkSession.read.parquet(folder)
-    beside = scanned.where(F.size("beside") > 0).select("id", "text_key", F.inline("beside"))
-    telling = (
-        beside.join(disclosures(beside), ["entity", "term"])
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")  # read more than once, and joined by its true size
+        return docs.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    keys = docs.groupBy(F.xxhash64(text_column).alias("text_key")).agg(F.count("*").alias("n"), F.min(id_column).alias("first"))
+    repeated = stored(keys.where("n > 1").select("text_key", "first"), "repeated")
+    scanned = stored(_scan(docs, repeated, id_column, text_column), "texts")
+    texts, counts = scanned.where("term IS NULL"), scanned.where("term IS NOT NULL").select("term", "n")
+
+    same = F.col("a.id").eqNullSafe(F.col("b.id")) & F.col("a.text_key").eqNullSafe(F.col("b.text_key"))
+    held = texts.where(F.size("held") > 0).select("id", "text_key", "again", F.explode("held").alias("entity"))
+    often = held.where("NOT again").groupBy("entity").agg(F.count("*").alias("with_entity")).where(F.col("with_entity") >= LEAST_SUPPORT)
+    holders = stored(held.join(often, "entity").distinct(), "holders")
+    together = texts.alias("a").join(holders.alias("b"), same).select("a.id", "a.text_key", "a.again", "source", "entity", "with_entity", F.inline("words"))
+    telling = disclosures(together.where("NOT again"), counts, texts.where("NOT again").agg(F.count("*").alias("every")))
+    more = (
+        together.join(telling, ["entity", "term"]).select("id", "text_key", "share", F.inline("places"))
         .groupBy("id", "text_key", "start", "end").agg(F.max("share").alias("share"))
         .groupBy("id", "text_key")
         .agg(F.collect_list(F.struct(F.when(F.col("share") >= REMOVE_SHARE, "name").otherwise("term").alias("kind"), "start", "end")).alias("more"))
     )
     kinds = F.array(*map(F.lit, KINDS))
     ranked = lambda s: F.struct(F.array_position(kinds, s["kind"]).alias("rank"), s["start"].alias("start"), s["end"].alias("end"))
-    same = F.col("a.id").eqNullSafe(F.col("b.id")) & F.col("a.text_key").eqNullSafe(F.col("b.text_key"))
     spans = F.concat("a.entities", F.coalesce("b.more", F.array().cast(f"array<{_SPAN}>")))
     in_order = F.transform(F.array_sort(F.transform(spans, ranked)), lambda s: F.struct(F.get(kinds, (s["rank"] - 1).cast("int")).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return scanned.alias("a").join(telling.alias("b"), same, "left").select(F.col("a.id").alias(id_column), "a.text_key", in_order.alias("spans"))
+    return texts.alias("a").join(more.alias("b"), same, "left").select(F.col("a.id").alias(id_column), "a.text_key", in_order.alias("spans"))
 
 
 def listed(spans: Column) -> Column:

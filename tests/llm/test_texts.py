@@ -159,6 +159,18 @@ def test_words_that_give_an_entity_away(spark):
     assert named == set(range(6))
 
 
+def test_telling_words_are_judged_and_marked_over_whole_documents(spark):
+    # made-up words and addresses
+    filler = lambda k, n: " ".join(f"w{k}x{i}" for i in range(n))
+    rows = [f"Zorro {filler(i, 9)}. {filler(i + 20, 9)} plain a@b.example {filler(i + 50, 9)} zorro" for i in range(1, 7)]
+    rows += [f"{filler(i, 4)} plain {filler(i, 3)}" for i in range(100, 500)]
+    rows += [f"{filler(0, 60)} edited{i} c@d.example" for i in range(6)] + [rows[0]]  # near copies, and an exact one
+    found = pii.find(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    marked = {r.doc_id: [rows[r.doc_id][s.start : s.end] for s in r.spans if s.kind in ("term", "name")] for r in found}
+    assert len(found) == len(rows)
+    assert {i: m for i, m in marked.items() if m} == {i: ["Zorro", "zorro"] for i in [*range(6), len(rows) - 1]}
+
+
 def test_benchmark_leaks(spark, empty):
     pick = random.Random(9)
     words = lambda n: " ".join(pick.choice("abcdefghij") + str(pick.randrange(500)) for _ in range(n))
