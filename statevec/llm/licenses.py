@@ -1,6 +1,6 @@
 """Licence notices in texts, found by ordered signature rules.
 
-A text is reduced to its words. Rules whose keyword it has run their regular
+A text is reduced to its words. Rules whose keywords it has run their regular
 expression; of overlapping detections, one that lies inside another of the
 same or a higher priority gives way. All of it is Spark SQL expressions over
 single rows: no shuffle and no Python.
@@ -32,10 +32,12 @@ LICENCES = [
     ("agpl-3", "affero", "(?:gnu )?affero general public (?:license|licence)(?: version 3| v3| 3)?"),
     ("agpl-3", "agpl", "(?:gnu )?agpl(?: version 3| ?v?3)?(?: 0)?"),
     ("gfdl-1.3", "documentation", "(?:gnu )?free documentation (?:license|licence)(?: version 1 3)?"),
-    ("bsd-2-clause", "bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
+    ("bsd-2-clause", "bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
+    ("bsd-2-clause", "freebsd", "freebsd"),
     ("bsd-3-clause", "bsd", "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)"),
     ("bsd-4-clause", "bsd", "(?:bsd 4 clause|4 clause bsd|original bsd)"),
-    ("0bsd", "bsd", "(?:0bsd|zero clause bsd)"),
+    ("0bsd", "0bsd", "0bsd"),
+    ("0bsd", "zero", "zero clause bsd"),
     ("isc", "isc", "isc"),
     ("zlib", "zlib", "zlib(?: libpng)?"),
     ("mpl-1.1", "mozilla", "mozilla public (?:license|licence) (?:version |v ?)?1 1"),
@@ -67,18 +69,17 @@ LICENCES = [
     ("postgresql", "postgresql", "postgresql"),
     ("ms-pl", "microsoft", "microsoft public"),
 ]
-#: How notices are worded around a licence's name, surest first, and the score
-#: of each. Patterns run over words joined by single spaces.
+#: How notices are worded around a licence's name, surest first: beginnings of
+#: words of which the text must have one, the pattern, and its score. Patterns
+#: run over words joined by single spaces.
 WORDINGS = [
-    ("spdx (?:license|licence) identifier {}(?: only| or later)?", 1.0),
-    ("(?:licensed|licenced|released|distributed|published|available|made available) under (?:the |a )?(?:terms of the )?{}(?: license| licence)?", 0.95),
-    ("under (?:the |a )?(?:terms of the )?{}(?: license| licence)?", 0.9),
-    ("(?:subject to|governed by|covered by) (?:the |a )?(?:terms of the )?{}(?: license| licence)?", 0.85),
-    ("(?:license|licence|licensed|licenced) (?:is |as )?(?:the )?{}", 0.8),
-    ("{} (?:license|licence)", 0.7),
+    (["spdx"], "spdx (?:license|licence) identifier {}(?: only| or later)?", 1.0),
+    (["under"], "(?:licensed|licenced|released|distributed|published|available|made available) under (?:the |a )?(?:terms of the )?{}(?: license| licence)?", 0.95),
+    (["under"], "under (?:the |a )?(?:terms of the )?{}(?: license| licence)?", 0.9),
+    (["subject", "governed", "covered"], "(?:subject to|governed by|covered by) (?:the |a )?(?:terms of the )?{}(?: license| licence)?", 0.85),
+    (["licen"], "(?:license|licence|licensed|licenced) (?:is |as )?(?:the )?{}", 0.8),
+    (["licen"], "{} (?:license|licence)", 0.7),
 ]
-#: A text without any of these, nor ``cc by``, has no notice.
-STEMS = ["licen", "spdx", "creative commons", "gpl", "apache", "mozilla", "bsd", "under mit", "under the mit"]
 #: Phrases that always count, and their labels.
 PHRASES = [("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc")]
 
@@ -86,16 +87,20 @@ PHRASES = [("under the mit license", "mit"), ("apache license version 2", "apach
 _LONGEST, _SHORTEST = 160, 5
 
 
-def signature_rules() -> list[tuple[int, str, str, str, float]]:
+def signature_rules() -> list[tuple[int, str, str, list[str], str, float]]:
     """Every wording of every licence: priority (lower goes first), label,
-    keyword, pattern and score."""
+    keyword, words of which one must be there too, pattern and score."""
     return [
-        (priority, label, f" {keyword}", f"(?<= ){wording.format(name)}(?= )", score)
-        for priority, (wording, score) in enumerate(WORDINGS)
+        (priority, label, f" {keyword}", [f" {word}" for word in words], f"(?<= ){wording.format(name)}(?= )", score)
+        for priority, (words, wording, score) in enumerate(WORDINGS)
         for label, keyword, name in LICENCES
     ]
 
 
+def _any(text: Column, words: set[str]) -> Column:
+    return reduce(or_, (F.contains(text, F.lit(word)) for word in sorted(words)))
+
+
 def _words(text: Column) -> Column:
     """Words in text that begins with a space and has one behind each word."""
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) - 1
@@ -131,7 +136,9 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
     text = F.col("low")
     gap = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
     word = gap.replace("[", "[^")
-    possible = reduce(or_, (F.contains(text, F.lit(stem)) for stem in STEMS)) | text.rlike(f"cc{gap}+by")
+    # no rule can match without its keywords; they are single words, so it doesn't matter what separates them
+    named = _any(text, {word for words, _, _ in WORDINGS for word in words}) & _any(text, {keyword for _, keyword, _ in LICENCES})
+    possible = named | text.rlike(f"cc{gap}+by")
     plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(text, f"{gap}+", " ")), F.lit(" "))
     read = docs.select(F.col(id_column), F.lower(F.coalesce(F.col(text_column), F.lit(""))).alias("low")).select(
         id_column,
@@ -152,10 +159,10 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
         )
         for cut, phrase, label in parts
     ))
-    kind = "array<struct<priority:int,label:string,keyword:string,pattern:string,score:double>>"
-    names = ("priority", "label", "keyword", "pattern", "score")
+    kind = "array<struct<priority:int,label:string,keyword:string,words:array<string>,pattern:string,score:double>>"
+    names = ("priority", "label", "keyword", "words", "pattern", "score")
     rules = F.from_json(F.lit(json.dumps([dict(zip(names, rule)) for rule in signature_rules()])), kind)
-    present = F.filter(rules, lambda r: F.contains(has, r["keyword"]))
+    present = F.filter(rules, lambda r: F.contains(has, r["keyword"]) & F.exists(r["words"], lambda w: F.contains(has, w)))
     matches = F.flatten(F.transform(present, lambda r: _found(has, r["pattern"], r["priority"].alias("priority"), r["label"].alias("label"), r["score"].alias("score"))))
     found = read.select(
         "*",

@@ -191,6 +191,23 @@ def test_licence_notices(spark, docs):
     assert licenses.scan(docs).count() == docs.count()
 
 
+def _examples(pattern: str) -> list[str]:
+    """What a pattern of words matches, once for each of its alternatives."""
+    if group := re.search(r"\(\?:([^()]*)\)(\??)", pattern):
+        options = [*group[1].split("|"), *([""] if group[2] else [])]
+        return [e for o in options for e in _examples(pattern[: group.start()] + o + pattern[group.end() :])]
+    return [re.sub(r"(.)\?", r"\1", pattern.replace("[1-4]", "4"))]
+
+
+def test_every_licence_rule_finds_its_examples(spark):
+    rules = {(label, name) for label, _, name in licenses.LICENCES}
+    wordings = [_examples(wording.replace("{}", "NAME")) for _, wording, _ in licenses.WORDINGS]
+    texts = [(label, some[k].replace("NAME", name).replace(" ", gap).upper()) for label, pattern in sorted(rules) for name in _examples(pattern) for some in wordings for k, gap in ((0, "\n"), (-1, " \""))]
+    frame = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string").repartition(4)
+    missed = [texts[r.doc_id] for r in licenses.scan(frame).collect() if texts[r.doc_id][0] not in r.labels.split(",")]
+    assert not missed
+
+
 @pytest.mark.parametrize("model, label, least", [(toxicity, "toxic", 0.6), (quality_model, "quality", 0.9)])
 def test_classifiers_on_held_out_documents(spark, data_root, docs, model, label, least):
     read = lambda name: spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet")
