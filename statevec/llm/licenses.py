@@ -80,6 +80,53 @@ WORDINGS = [
     (["licen"], "(?:license|licence|licensed|licenced) (?:is |as )?(?:the )?{}", 0.8),
     (["licen"], "{} (?:license|licence)", 0.7),
 ]
+#: Grants, conditions, titles and headers by which a licence is known without a
+#: wording around its name: priority, label, keyword, pattern and score. Where
+#: licences begin alike, what follows decides.
+TEXTS = [
+    (0, "mit", "hereby", "permission is hereby granted free of charge(?! to any person (?:or organi[sz]ation|obtaining a copy of (?:the font|the unicode|the data)))(?!.{0,500} furnished to do so the software)", 0.95),
+    (0, "mit-0", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software(?=.{0,400} furnished to do so the software)", 1.0),
+    (0, "bsl-1", "hereby", "permission is hereby granted free of charge to any person or organi[sz]ation obtaining a copy of the software", 1.0),
+    (0, "ofl-1.1", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of the font software", 1.0),
+    (0, "isc", "hereby", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted(?! the software is provided)", 1.0),
+    (0, "0bsd", "hereby", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted(?= the software is provided)", 1.0),
+    (0, "postgresql", "hereby", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement", 1.0),
+    (0, "apache-1.1", "redistribution", "redistribution and use in source and binary forms(?=.{0,900} end user documentation included with the redistribution)", 1.0),
+    (0, "bsd-4-clause", "redistribution", "redistribution and use in source and binary forms(?=.{0,900} all advertising materials mentioning)", 1.0),
+    (0, "bsd-3-clause", "redistribution", "redistribution and use in source and binary forms(?=.{0,900} endorse or promote products)(?!.{0,900} (?:all advertising materials mentioning|end user documentation included))", 1.0),
+    (0, "bsd-2-clause", "redistribution", "redistribution and use in source and binary forms(?!.{0,900} (?:endorse or promote products|all advertising materials mentioning|end user documentation included))", 0.9),
+    (0, "zlib", "warranty", "this software is provided as is without any express or implied warranty in no event will the authors be held liable", 1.0),
+    (0, "apache-2", "contributor", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable", 1.0),
+    (1, "apache-2", "apache", "apache org licenses license 2 0", 0.95),
+    (0, "gpl-1", "gnu", "gnu general public license (?:as published by the free software foundation (?:either )?version 1|version 1 february 1989)", 1.0),
+    (0, "gpl-2", "gnu", "gnu general public license (?:as published by the free software foundation (?:either )?version 2|version 2 june 1991)", 1.0),
+    (0, "gpl-3", "gnu", "gnu general public license (?:as published by the free software foundation (?:either )?version 3|version 3 29 june 2007)", 1.0),
+    (0, "lgpl-2.1", "gnu", "gnu lesser general public license (?:as published by the free software foundation (?:either )?version 2 1|version 2 1 february 1999)", 1.0),
+    (0, "lgpl-3", "gnu", "gnu lesser general public license (?:as published by the free software foundation (?:either )?version 3|version 3 29 june 2007)", 1.0),
+    (0, "agpl-3", "gnu", "gnu affero general public license (?:as published by the free software foundation (?:either )?version 3|version 3 19 november 2007)", 1.0),
+    (0, "gfdl-1.3", "gnu", "copy distribute and or modify this document under the terms of the gnu free documentation license version 1 3", 1.0),
+    (0, "mpl-1.1", "mozilla", "the contents of this file are subject to the mozilla public license version 1 1", 1.0),
+    (0, "mpl-2", "mozilla", "this source code form is subject to the terms of the mozilla public license v 2 0", 1.0),
+    (1, "epl-1", "eclipse", "eclipse org legal epl v10", 0.95),
+    (1, "epl-2", "eclipse", "eclipse org legal epl (?:2 0|v20)", 0.95),
+    (1, "edl-1", "eclipse", "eclipse org org documents edl v10", 0.95),
+    (0, "cddl-1", "subject", "subject to the terms of the common development and distribution license", 1.0),
+    (0, "eupl-1.2", "eupl", "licensed under the eupl version 1 2", 1.0),
+    (0, "artistic-2", "establishes", "this license establishes the terms under which a given free software package may be copied", 1.0),
+    (0, "unlicense", "unencumbered", "this is free and unencumbered software released into the public domain", 1.0),
+    (0, "wtfpl", "fuck", "do what the fuck you want to", 0.95),
+    (0, "cc0", "waived", "waived all copyright and related or neighbou?ring rights", 1.0),
+    (1, "cc0", "creativecommons", "creativecommons org publicdomain zero", 0.95),
+    (1, "cc-by", "creativecommons", "creativecommons org licenses by(?! (?:sa|nc|nd))", 0.95),
+    (1, "cc-by-sa", "creativecommons", "creativecommons org licenses by sa", 0.95),
+    (1, "cc-by-nd", "creativecommons", "creativecommons org licenses by nd", 0.95),
+    (1, "cc-by-nc", "creativecommons", "creativecommons org licenses by nc(?! (?:sa|nd))", 0.95),
+    (1, "cc-by-nc-sa", "creativecommons", "creativecommons org licenses by nc sa", 0.95),
+    (1, "cc-by-nc-nd", "creativecommons", "creativecommons org licenses by nc nd", 0.95),
+    (1, "odbl-1", "opendatacommons", "opendatacommons org licenses odbl", 0.95),
+    (0, "psf-2", "agreement", "this license agreement is between the python software foundation", 1.0),
+    (0, "ms-pl", "governs", "this license governs use of the accompanying software(?!.{0,3000} reciprocal grants)", 0.95),
+]
 #: Phrases that always count, and their labels.
 PHRASES = [("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc")]
 
@@ -88,9 +135,11 @@ _LONGEST, _SHORTEST = 160, 5
 
 
 def signature_rules() -> list[tuple[int, str, str, list[str], str, float]]:
-    """Every wording of every licence: priority (lower goes first), label,
-    keyword, words of which one must be there too, pattern and score."""
-    return [
+    """Every wording of every licence, and the licences' own texts: priority
+    (lower goes first), label, keyword, words of which one must be there too,
+    pattern and score."""
+    texts = [(priority, label, f" {keyword}", [" "], f"(?<= ){pattern}(?= )", score) for priority, label, keyword, pattern, score in TEXTS]
+    return texts + [
         (priority, label, f" {keyword}", [f" {word}" for word in words], f"(?<= ){wording.format(name)}(?= )", score)
         for priority, (words, wording, score) in enumerate(WORDINGS)
         for label, keyword, name in LICENCES
@@ -138,7 +187,7 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
     word = gap.replace("[", "[^")
     # no rule can match without its keywords; they are single words, so it doesn't matter what separates them
     named = _any(text, {word for words, _, _ in WORDINGS for word in words}) & _any(text, {keyword for _, keyword, _ in LICENCES})
-    possible = named | text.rlike(f"cc{gap}+by")
+    possible = named | _any(text, {keyword for _, _, keyword, _, _ in TEXTS}) | text.rlike(f"cc{gap}+by")
     plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(text, f"{gap}+", " ")), F.lit(" "))
     read = docs.select(F.col(id_column), F.lower(F.coalesce(F.col(text_column), F.lit(""))).alias("low")).select(
         id_column,

@@ -208,6 +208,25 @@ def test_every_licence_rule_finds_its_examples(spark):
     assert not missed
 
 
+def test_licence_texts_are_found_without_a_name(spark):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software, to permit persons to whom the Software is furnished to do so"
+    bsd = "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions are met:"
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    gnu = "under the terms of the GNU {}General Public License as published by\nthe Free Software Foundation, either version {} of the License"
+    texts = {
+        f"{mit}, subject to the following conditions": "mit", f"{mit}. THE SOFTWARE IS PROVIDED": "mit-0", bsd: "bsd-2-clause",
+        f"{bsd} Neither the name of the owner may be used to endorse or promote products": "bsd-3-clause",
+        f"{bsd} All advertising materials mentioning features; endorse or promote products": "bsd-4-clause",
+        f"{isc}, provided that": "isc", f"{isc}. THE SOFTWARE IS PROVIDED": "0bsd", gnu.format("", 2): "gpl-2", gnu.format("Lesser ", "2.1"): "lgpl-2.1",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "https://creativecommons.org/licenses/by-nc-sa/4.0/": "cc-by-nc-sa", "use copy modify": "",
+    }
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.labels for r in licenses.scan(frame).orderBy("doc_id").collect()] == list(texts.values())
+    plain = [re.sub(r"\(\?[=!].*", "", pattern) for *_, pattern, _ in licenses.TEXTS]
+    assert max(len(e) for p in plain for e in _examples(p)) <= licenses._LONGEST
+
+
 @pytest.mark.parametrize("model, label, least", [(toxicity, "toxic", 0.6), (quality_model, "quality", 0.9)])
 def test_classifiers_on_held_out_documents(spark, data_root, docs, model, label, least):
     read = lambda name: spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet")
