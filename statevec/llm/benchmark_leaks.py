@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from statevec.llm.arrow import text_chunks
+from statevec.llm.arrow import text_chunks, texts_of
 from statevec.llm.hashing import mix
 from statevec.llm.words import Words, shingles
 
@@ -32,6 +32,11 @@ LEAST_SIMILARITY = 0.8
 ITEMS_A_PASS = 20_000
 
 
+def _folded(texts: list[str]) -> Words:
+    """The words of each text without regard to the case of letters of any alphabet."""
+    return Words.of(pa.array([t.casefold() for t in texts], pa.string()), marks=False)
+
+
 def _fingerprints(sums: np.ndarray, starts: np.ndarray, length: int, lane: type) -> np.ndarray:
     """SimHashes of the ``length`` words from each start on, by ``_bit_sums``."""
     pairs = max(length - 1, 1)
@@ -84,7 +89,7 @@ class Items:
 
     @cached_property
     def _words(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        found = Words.of(pa.array(self.texts, pa.string()), lower=True, marks=False)
+        found = _folded(self.texts)
         cuts = np.cumsum(found.counts)[:-1]
         return list(zip(np.split(found.hashes(), cuts), np.split(found.ends - found.starts, cuts)))
 
@@ -119,9 +124,9 @@ class Items:
             tables.append((np.searchsorted(values[order], np.arange((1 << 16) + 1)), order // len(masks)))
         return marks, np.array([f[1] for f in found]), np.array([f[2] for f in found]), tables
 
-    def leaks(self, column: pa.Array) -> dict[tuple[int, int], tuple[float, int]]:
+    def leaks(self, texts: list[str]) -> dict[tuple[int, int], tuple[float, int]]:
         """For text and item: the similarity of the best passage and its first word."""
-        words = Words.of(column, lower=True, marks=False)
+        words = _folded(texts)
         hashes, sizes = words.hashes(), words.ends - words.starts
         ends = np.cumsum(words.counts)
         begins = ends - words.counts
@@ -157,7 +162,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
 
     Returns a row for each document and item: the id column, the item's,
     ``similarity`` (0.8 or more, of the best passage) and ``first_word``,
-    where it starts. Case and ASCII punctuation don't count. Documents without
+    where it starts. Case, of any alphabet, and ASCII punctuation don't count. Documents without
     an item have no row, nor have items without words; repeated documents have
     a row each. Items are read by the driver, as benchmarks are small; more
     than ``ITEMS_A_PASS`` take several passes.
@@ -175,7 +180,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
         def run(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             ids, known = shared.value
             for chunk in text_chunks(batches, size=1 << 19):
-                leaks = known.leaks(chunk.column("text"))
+                leaks = known.leaks(texts_of(chunk))
                 text, item = (pa.array([key[k] for key in leaks], pa.int64()) for k in (0, 1))
                 alike, place = pa.array([v[0] for v in leaks.values()], pa.float64()), pa.array([v[1] for v in leaks.values()], pa.int64())
                 yield pa.record_batch([chunk.column("id").take(text), ids.take(item), alike, place], names=["id", "item", "similarity", "first_word"])

@@ -191,6 +191,15 @@ def test_licence_notices(spark, docs):
     assert licenses.scan(docs).count() == docs.count()
 
 
+def test_benchmark_leaks_in_capitals_of_any_alphabet(spark):
+    # made-up words
+    bases = ["señal église über straße", "λόγος θάλασσα ουρανός", "море небо ёлка"]
+    items = [" ".join(f"{w}{i}" if i % 3 else w for i in range(8) for w in base.split()) for base in bases]
+    frame = lambda rows, name: spark.createDataFrame(list(enumerate(rows)), f"{name} long, text string")
+    found = benchmark_leaks.find_leaks(frame([f"x {item.upper()} y" for item in items], "doc_id"), frame(items, "item_id")).collect()
+    assert sorted((r.doc_id, r.item_id, r.similarity, r.first_word) for r in found) == [(i, i, 1.0, 1) for i in range(3)]
+
+
 def _examples(pattern: str) -> list[str]:
     """What a pattern of words matches, once for each of its alternatives."""
     if group := re.search(r"\(\?:([^()]*)\)(\??)", pattern):
