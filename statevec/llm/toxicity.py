@@ -5,6 +5,9 @@ vectors over the words that toxic examples have far more often than others. The
 in an inverted index in blocks; a block whose largest weights can't reach the
 nearest ones found so far is passed over, so the result is exact. Votes count
 by nearness, and the nearest examples are returned as evidence.
+
+Examples of which a text is nearly a copy are also found by all of its words,
+and vote apart: a copy of a toxic text is toxic whatever words it uses.
 """
 
 from __future__ import annotations
@@ -14,9 +17,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from statevec.llm.arrow import text_chunks
+from statevec.llm.arrow import lists, text_chunks
 from statevec.llm.labelled import sample
 from statevec.llm.words import Words
 
@@ -29,6 +33,86 @@ PRIOR_VOTES = 1.0
 BLOCK = 64
 #: Blocks with the highest bounds, searched before the rest is bounded by what they hold.
 FIRST_BLOCKS = 8
+#: Cosine over all words from which on an example counts as a copy.
+COPY = 0.95
+#: Length of what remains of a text's vector when its rarest words have been
+#: looked up; the rest can't add more than that to a cosine.
+REST = 0.5
+
+
+def _bags(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All different words in each text: text, hash and how often, sorted."""
+    words = Words.of(column, lower=True, marks=False)
+    found, text = words.hashes(), np.repeat(np.arange(len(column)), words.counts)
+    order = np.lexsort([found, text])
+    found, text = found[order], text[order]
+    new = np.ones(len(found), bool)
+    new[1:] = (found[1:] != found[:-1]) | (text[1:] != text[:-1])
+    at = np.flatnonzero(new)
+    return text[at], found[at], np.diff(np.append(at, len(found)))
+
+
+class Copies:
+    """Whole examples as TF-IDF vectors over all their words, and for each word
+    the examples with it. Document frequencies are those of the examples."""
+
+    def __init__(self, hashes: np.ndarray, times: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> None:
+        known, term = np.unique(hashes, return_inverse=True)
+        small = np.min_scalar_type(int(times.max(initial=0)))
+        self.__setstate__((known, term.astype(np.int32), times.astype(small), sizes, labels))
+
+    def __getstate__(self) -> tuple:
+        return self.given  # the rest is larger, and soon made again
+
+    def __setstate__(self, given: tuple) -> None:
+        self.given = given
+        self.hashes, self.terms, times, sizes, self.labels = given
+        self.prior = (self.labels.sum() + 0.5) / (len(self.labels) + 1)
+        many = np.bincount(self.terms, minlength=len(self.hashes))
+        # the last one is for words that no example has
+        self.idf = np.log((len(self.labels) + 1) / (np.append(many, 0) + 0.5)).clip(1e-3)
+        example = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        self.cuts = np.append(0, np.cumsum(sizes))
+        self.weights = self._weigh(example, self.terms, times.astype(float), len(sizes)).astype(np.float32)
+        order = np.argsort(self.terms, kind="stable")
+        self.first, self.example, self.weight = np.append(0, np.cumsum(many)), example[order], self.weights[order]
+
+    def _weigh(self, text: np.ndarray, term: np.ndarray, times: np.ndarray, n: int) -> np.ndarray:
+        weight = (1 + np.log(times)) * self.idf[term]
+        return weight / np.sqrt(np.bincount(text, weight**2, n))[text]
+
+    def find(self, column: pa.Array) -> dict[int, tuple[float, list[int]]]:
+        """For each text with copies: the toxic share of their votes, and up
+        to three of them, nearest first."""
+        if not len(self.hashes):
+            return {}
+        text, found, times = _bags(column)
+        term = np.searchsorted(self.hashes, found)
+        term[self.hashes[np.minimum(term, len(self.hashes) - 1)] != found] = len(self.hashes)
+        weight = self._weigh(text, term, times, len(column))
+        cuts, out = np.searchsorted(text, np.arange(len(column) + 1)).tolist(), {}
+        for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            terms, query = term[a:b], weight[a:b]
+            order = np.argsort(-self.idf[terms], kind="stable")
+            left = np.cumsum(query[order][::-1] ** 2)[::-1]  # of the squared length, from each word on
+            rare = order[(left > REST**2) & (terms[order] < len(self.hashes))]
+            starts = self.first[terms[rare]]
+            sizes = self.first[terms[rare] + 1] - starts
+            at = np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+            sure = np.bincount(self.example[at], np.repeat(query[rare], sizes) * self.weight[at], len(self.labels))
+            near = []
+            for k in np.flatnonzero(sure >= COPY - REST - 1e-5).tolist():
+                own = slice(self.cuts[k], self.cuts[k + 1])
+                _, x, y = np.intersect1d(terms[terms < len(self.hashes)], self.terms[own], assume_unique=True, return_indices=True)
+                cosine = float(query[terms < len(self.hashes)][x] @ self.weights[own][y])
+                if cosine >= COPY - 1e-5:
+                    near.append((-cosine, k))
+            if near:
+                near.sort()
+                by = np.array([c * c for c, _ in near])
+                toxic = by @ self.labels[[k for _, k in near]]
+                out[i] = float((toxic + PRIOR_VOTES * self.prior) / (by.sum() + PRIOR_VOTES)), [k for _, k in near[:3]]
+        return out
 
 
 def _terms(column: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,6 +140,7 @@ class Index:
     first: np.ndarray  # terms x blocks + 1: where a term's postings of a block begin
     example: np.ndarray  # postings: example and weight
     weight: np.ndarray
+    copies: Copies | None = None
     seen: dict = field(default_factory=dict)
 
     def __getstate__(self) -> dict:
@@ -178,12 +263,22 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int =
         for chunk in text_chunks(batches):
             text, term, times = _terms(chunk.column("text"), hashes)
             cuts = np.searchsorted(text, np.arange(1, chunk.num_rows))
-            lists = [pa.array([x.tolist() for x in np.split(v, cuts)], pa.list_(pa.int64())) for v in (term, times)]
-            yield pa.record_batch([*lists, chunk.column("label")], names=["terms", "times", "label"])
+            few = [pa.array([x.tolist() for x in np.split(v, cuts)], pa.list_(pa.int64())) for v in (term, times)]
+            text, word, often = _bags(chunk.column("text"))
+            sizes = np.bincount(text, minlength=chunk.num_rows)
+            whole = [lists(word.view(np.int64), sizes, pa.int64()), lists(often, sizes, pa.int32())]
+            yield pa.record_batch([*few, chunk.column("label"), *whole], names=["terms", "times", "label", "words", "often"])
 
-    rows = examples.mapInArrow(vectors, "terms array<bigint>, times array<bigint>, label int").collect()
-    rows.sort()
-    return Index.build(hashes, np.maximum(idf, 1e-3), [(np.array(r.terms, np.int64), np.array(r.times, np.int64)) for r in rows], np.array([r.label for r in rows], float))
+    rows = examples.mapInArrow(vectors, "terms array<bigint>, times array<bigint>, label int, words array<bigint>, often array<int>").toArrow()
+    keys = list(zip(*(rows[c].to_pylist() for c in ("terms", "times", "label"))))
+    order = sorted(range(len(keys)), key=keys.__getitem__)
+    marked = np.array([keys[i][2] for i in order], float)
+    index = Index.build(hashes, np.maximum(idf, 1e-3), [(np.array(keys[i][0], np.int64), np.array(keys[i][1], np.int64)) for i in order], marked)
+    whole = rows.select(["words", "often"]).take(pa.array(order, pa.int64()))
+    flat = lambda name: np.concatenate([np.zeros(0, np.int64), *(c.flatten().to_numpy() for c in whole[name].chunks)]).astype(np.int64)
+    sizes = np.array(pc.list_value_length(whole["words"]).to_pylist(), np.int64)
+    index.copies = Copies(flat("words").view(np.uint64), flat("often"), sizes, marked)
+    return index
 
 
 def score(docs: DataFrame, index: Index, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -198,6 +293,9 @@ def score(docs: DataFrame, index: Index, id_column: str = "doc_id", text_column:
             text, term, times = _terms(chunk.column("text"), known.hashes)
             cuts = np.searchsorted(text, np.arange(chunk.num_rows + 1)).tolist()
             found = [known.score(term[a:b], times[a:b]) for a, b in zip(cuts, cuts[1:])]
+            for i, copied in known.copies.find(chunk.column("text")).items():
+                if copied[0] > found[i][0]:
+                    found[i] = copied
             columns = [pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64()))]
             yield pa.record_batch([chunk.column(0), *columns], names=["id", "score", "evidence"])
 

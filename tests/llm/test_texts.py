@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from statevec.llm import benchmark_leaks, byte_bpe, licenses, near_copies, pii, quality_model, quality_rules, token_counts, token_shards, toxicity
 from statevec.llm.components import components
+from statevec.llm.labelled import held_out
 from statevec.llm.wavelet import WaveletMatrix
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -236,6 +237,17 @@ def test_licence_texts_are_found_without_a_name(spark):
     assert max(len(e) for p in plain for e in _examples(p)) <= licenses._LONGEST
 
 
+def test_copies_of_toxic_examples_are_toxic_whatever_their_words(spark):
+    # made-up texts; no word goes with the toxic ones
+    text = lambda k: " ".join(f"w{(k * 7 + i * i) % 97} u{k}x{i}" for i in range(30))
+    rows = [(k, text(k % 200)) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    labels = spark.createDataFrame([(k, int(k % 20 == 0)) for k in range(200)], "doc_id long, toxic int")
+    known = {r.doc_id for r in labels.where(~held_out()).collect()}
+    scores = {r.doc_id: r.score for r in toxicity.score(docs, toxicity.train(docs, labels)).collect()}
+    assert {k for k, score in scores.items() if score >= 0.3} == {k for k in range(400) if k % 20 == 0 and k % 200 in known}
+
+
 @pytest.mark.parametrize("model, label, least", [(toxicity, "toxic", 0.6), (quality_model, "quality", 0.9)])
 def test_classifiers_on_held_out_documents(spark, data_root, docs, model, label, least):
     read = lambda name: spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet")
