@@ -72,7 +72,8 @@ def entities(text: str) -> list[tuple[str, int, int]]:
     found = [("email", a, b) for a, b in _emails(text)]
     if _DIGITS.search(text):
         for m in _IP.finditer(text):
-            if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+            # leading zeros go first: a part can have thousands of them
+            if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split("."))):
                 found.append(("ip", *m.span()))
         for m in _CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")

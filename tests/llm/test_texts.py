@@ -151,6 +151,29 @@ def test_personal_data(spark, docs):
     assert pii.sanitise(docs).columns == docs.columns and pii.sanitise(docs).count() == docs.count()
 
 
+def _spans_by_scanning(text: str) -> set[tuple[str, int, int]]:
+    """Personal data by one plain pattern a kind, each match checked afterwards."""
+    luhn = lambda d: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+    small = lambda part: len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or "0") <= 255
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(map(small, m.split(".")))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 16 <= len(d := re.sub("[ -]", "", m)) <= 19 and luhn(d)),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 8 <= len(re.sub("[^0-9]", "", m)) <= 15),
+    }
+    return {(kind, *m.span()) for kind, (pattern, holds) in rules.items() for m in re.finditer(pattern, text) if holds(m[0])}
+
+
+def test_entities_equal_a_plain_scan_of_random_texts():
+    pick = random.Random(11)
+    parts = ["0", "1", "4", "25", "255", "256", "4111", ".", ".", "-", " ", "@", "+", "(", ")", "a", "b.c", "é", "4111111111111111", "\n", "0" * 300, "9" * 300]
+    for _ in range(3000):
+        text = "".join(pick.choice(parts[:-2] if pick.random() < 0.99 else parts) for _ in range(pick.randrange(30)))
+        assert set(pii.entities(text)) == _spans_by_scanning(text), text
+    long = f"{'0' * 5000}10.0.0.{'0' * 4400}1 and 1.2.3.{'7' * 5000}"
+    assert pii.entities(long) == [("ip", 0, long.index(" "))]
+
+
 def test_words_that_give_an_entity_away(spark):
     # a made-up nickname that always stands beside one made-up address
     rows = [(i, f"w{i} u{i} v{i} zorro a@b.example x{i} y{i} z{i}") for i in range(6)]
