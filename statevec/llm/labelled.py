@@ -12,14 +12,16 @@ def held_out(id_column: str = "doc_id") -> Column:
 
 
 def sample(docs: DataFrame, labels: DataFrame, label: str, most: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Texts and labels of at most ``most`` labelled documents that aren't
-    held out: columns ``text`` and ``label``. Which ones depends on their ids
-    alone. Null labels are left out."""
+    """At most ``most`` labelled documents that aren't held out: columns ``id``,
+    ``text`` and ``label``. Which ones depends on their ids alone. Null labels
+    are left out. An id with several labels takes the greatest, one with
+    several texts the smallest, so a repeated id counts once."""
     chosen = (
         labels.where(~held_out(id_column) & F.col(label).isNotNull())
-        .select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("label"))
-        .orderBy(F.xxhash64("id"), "id", "label")
+        .groupBy(F.col(id_column).alias("id")).agg(F.max(F.col(label).cast("int")).alias("label"))
+        .orderBy(F.xxhash64("id"), "id")
         .limit(most)
     )
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return texts.join(chosen, "id").select("text", "label")
+    found = texts.join(F.broadcast(chosen), "id")  # at most so many ids; the texts stay where they are
+    return found.groupBy("id", "label").agg(F.min("text").alias("text")).select("id", "text", "label")

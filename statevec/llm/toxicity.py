@@ -6,8 +6,10 @@ in an inverted index in blocks; a block whose largest weights can't reach the
 nearest ones found so far is passed over, so the result is exact. Votes count
 by nearness, and the nearest examples are returned as evidence.
 
-Examples of which a text is nearly a copy are also found by all of its words,
-and vote apart: a copy of a toxic text is toxic whatever words it uses.
+Copies of examples are also told by their runs of words, whatever words those
+are: a copy of a toxic text is toxic. Only the smallest hashes of an example's
+runs are kept for this, so the index has a bounded size however long the
+examples are.
 """
 
 from __future__ import annotations
@@ -17,101 +19,106 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from statevec.llm.arrow import lists, text_chunks
+from statevec.llm.components import stored
 from statevec.llm.labelled import sample
-from statevec.llm.words import Words
+from statevec.llm.words import Words, shingles
 
-#: Most labelled examples, and most words that vectors are made of.
+#: Most labelled examples.
 MOST_EXAMPLES = 20_000
-MOST_TERMS = 2_000
+#: How far a word's share of toxic examples must be from chance (a likelihood ratio).
+LEAST_STRENGTH = 12
 #: Nearest distinct examples that vote, and votes of the overall share.
 NEIGHBOURS = 25
 PRIOR_VOTES = 1.0
 BLOCK = 64
 #: Blocks with the highest bounds, searched before the rest is bounded by what they hold.
 FIRST_BLOCKS = 8
-#: Cosine over all words from which on an example counts as a copy.
-COPY = 0.95
-#: Length of what remains of a text's vector when its rarest words have been
-#: looked up; the rest can't add more than that to a cosine.
-REST = 0.5
+#: Runs of so many words tell copies, of which a text keeps so many; from this
+#: similarity on an example counts as a copy.
+WIDTH = 5
+KEPT_RUNS = 64
+COPY = 0.8
 
 
-def _bags(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All different words in each text: text, hash and how often, sorted."""
+def _sketches(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ``KEPT_RUNS`` smallest distinct hashes of each text's runs of words,
+    ascending, and each text's number of them."""
     words = Words.of(column, lower=True, marks=False)
-    found, text = words.hashes(), np.repeat(np.arange(len(column)), words.counts)
+    found, _, many = shingles(words.hashes(), words.counts, WIDTH)
+    text = np.repeat(np.arange(len(many)), many)
     order = np.lexsort([found, text])
     found, text = found[order], text[order]
     new = np.ones(len(found), bool)
     new[1:] = (found[1:] != found[:-1]) | (text[1:] != text[:-1])
-    at = np.flatnonzero(new)
-    return text[at], found[at], np.diff(np.append(at, len(found)))
+    found, text = found[new], text[new]
+    sizes = np.bincount(text, minlength=len(many))
+    kept = np.arange(len(found)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < KEPT_RUNS
+    return found[kept], np.minimum(sizes, KEPT_RUNS)
+
+
+def _overlap(a: np.ndarray, b: np.ndarray) -> float:
+    """The Jaccard similarity of two texts by their sketches: exact for texts
+    of up to half ``KEPT_RUNS`` runs, else an estimate; 1 for equal texts."""
+    union = np.union1d(a, b)[:KEPT_RUNS]
+    return float((np.isin(union, a) & np.isin(union, b)).mean()) if len(union) else 0.0
 
 
 class Copies:
-    """Whole examples as TF-IDF vectors over all their words, and for each word
-    the examples with it. Document frequencies are those of the examples."""
-
-    def __init__(self, hashes: np.ndarray, times: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> None:
-        known, term = np.unique(hashes, return_inverse=True)
-        small = np.min_scalar_type(int(times.max(initial=0)))
-        self.__setstate__((known, term.astype(np.int32), times.astype(small), sizes, labels))
-
-    def __getstate__(self) -> tuple:
-        return self.given  # the rest is larger, and soon made again
-
-    def __setstate__(self, given: tuple) -> None:
-        self.given = given
-        self.hashes, self.terms, times, sizes, self.labels = given
-        self.prior = (self.labels.sum() + 0.5) / (len(self.labels) + 1)
-        many = np.bincount(self.terms, minlength=len(self.hashes))
-        # the last one is for words that no example has
-        self.idf = np.log((len(self.labels) + 1) / (np.append(many, 0) + 0.5)).clip(1e-3)
-        example = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        self.cuts = np.append(0, np.cumsum(sizes))
-        self.weights = self._weigh(example, self.terms, times.astype(float), len(sizes)).astype(np.float32)
-        order = np.argsort(self.terms, kind="stable")
-        self.first, self.example, self.weight = np.append(0, np.cumsum(many)), example[order], self.weights[order]
-
-    def _weigh(self, text: np.ndarray, term: np.ndarray, times: np.ndarray, n: int) -> np.ndarray:
-        weight = (1 + np.log(times)) * self.idf[term]
-        return weight / np.sqrt(np.bincount(text, weight**2, n))[text]
+    """Distinct sketches of examples, with the votes of each and one of its
+    examples, and for each hash the sketches that hold it."""
+
+    def __init__(self, hashes: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> None:
+        same: dict[bytes, list[int]] = {}
+        parts = np.split(hashes, np.cumsum(sizes)[:-1])
+        for i, part in enumerate(parts):
+            if len(part):
+                same.setdefault(part.tobytes(), []).append(i)
+        self.sketches = [parts[g[0]] for g in same.values()]
+        self.members = [g[0] for g in same.values()]
+        self.votes = np.array([[len(g), labels[g].sum()] for g in same.values()], float).reshape(-1, 2)
+        self.prior = (labels.sum() + 0.5) / (len(labels) + 1)
+        flat = np.concatenate([np.zeros(0, np.uint64), *self.sketches])
+        order = np.argsort(flat, kind="stable")
+        self.owner = np.repeat(np.arange(len(self.sketches)), [len(x) for x in self.sketches])[order]
+        self.hashes, self.first = np.unique(flat[order], return_index=True)
+        self.first = np.append(self.first, len(flat))
+        self.seen: dict[bytes, tuple[float, list[int]] | None] = {}
+
+    def _vote(self, sketch: np.ndarray) -> tuple[float, list[int]] | None:
+        at = np.searchsorted(self.hashes, sketch)
+        at = at[self.hashes[np.minimum(at, len(self.hashes) - 1)] == sketch]
+        if len(at) < COPY * len(sketch):  # copies share as many of the smallest
+            return None
+        common = np.bincount(np.concatenate([self.owner[self.first[k] : self.first[k + 1]] for k in at]))
+        likely = np.flatnonzero(common >= COPY * len(sketch)).tolist()
+        near = sorted((-alike, k) for k in likely if (alike := _overlap(sketch, self.sketches[k])) >= COPY)
+        if not near:
+            return None
+        every, toxic = (np.array([[s * s] for s, _ in near]) * self.votes[[k for _, k in near]]).sum(axis=0)
+        return float((toxic + PRIOR_VOTES * self.prior) / (every + PRIOR_VOTES)), [self.members[k] for _, k in near[:3]]
 
     def find(self, column: pa.Array) -> dict[int, tuple[float, list[int]]]:
         """For each text with copies: the toxic share of their votes, and up
         to three of them, nearest first."""
         if not len(self.hashes):
             return {}
-        text, found, times = _bags(column)
-        term = np.searchsorted(self.hashes, found)
-        term[self.hashes[np.minimum(term, len(self.hashes) - 1)] != found] = len(self.hashes)
-        weight = self._weigh(text, term, times, len(column))
-        cuts, out = np.searchsorted(text, np.arange(len(column) + 1)).tolist(), {}
-        for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            terms, query = term[a:b], weight[a:b]
-            order = np.argsort(-self.idf[terms], kind="stable")
-            left = np.cumsum(query[order][::-1] ** 2)[::-1]  # of the squared length, from each word on
-            rare = order[(left > REST**2) & (terms[order] < len(self.hashes))]
-            starts = self.first[terms[rare]]
-            sizes = self.first[terms[rare] + 1] - starts
-            at = np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
-            sure = np.bincount(self.example[at], np.repeat(query[rare], sizes) * self.weight[at], len(self.labels))
-            near = []
-            for k in np.flatnonzero(sure >= COPY - REST - 1e-5).tolist():
-                own = slice(self.cuts[k], self.cuts[k + 1])
-                _, x, y = np.intersect1d(terms[terms < len(self.hashes)], self.terms[own], assume_unique=True, return_indices=True)
-                cosine = float(query[terms < len(self.hashes)][x] @ self.weights[own][y])
-                if cosine >= COPY - 1e-5:
-                    near.append((-cosine, k))
-            if near:
-                near.sort()
-                by = np.array([c * c for c, _ in near])
-                toxic = by @ self.labels[[k for _, k in near]]
-                out[i] = float((toxic + PRIOR_VOTES * self.prior) / (by.sum() + PRIOR_VOTES)), [k for _, k in near[:3]]
+        found, sizes = _sketches(column)
+        known = self.hashes[np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)] == found
+        upto = np.concatenate([[0], np.cumsum(known)])
+        ends = np.cumsum(sizes)
+        hits, out = upto[ends] - upto[ends - sizes], {}
+        for i in np.flatnonzero((hits > 0) & (hits >= COPY * sizes)).tolist():
+            sketch = found[ends[i] - sizes[i] : ends[i]]
+            key = sketch.tobytes()
+            if key not in self.seen:
+                if len(self.seen) > 50_000:
+                    self.seen.clear()
+                self.seen[key] = self._vote(sketch)
+            if self.seen[key]:
+                out[i] = self.seen[key]
         return out
 
 
@@ -141,6 +148,8 @@ class Index:
     example: np.ndarray  # postings: example and weight
     weight: np.ndarray
     copies: Copies | None = None
+    ids: pa.Array | None = None  # of all examples
+    kind: str = "bigint"  # their type in SQL
     seen: dict = field(default_factory=dict)
 
     def __getstate__(self) -> dict:
@@ -217,11 +226,12 @@ class Index:
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = MOST_EXAMPLES, id_column: str = "doc_id", text_column: str = "text") -> Index:
     """Index at most ``most`` labelled examples, none of them held out.
 
-    Terms are the words that go with the label beyond chance, the strongest
-    ``MOST_TERMS`` of them; their document frequencies are taken over all of
-    ``docs``.
+    Terms are all words that go with the label beyond chance; their document
+    frequencies are taken over all of ``docs``. What reaches the driver are
+    these words and, for each example, those of them that it has and
+    ``KEPT_RUNS`` hashes.
     """
-    examples = sample(docs, labels, label, most, id_column, text_column)
+    examples = stored(sample(docs, labels, label, most, id_column, text_column), "examples")  # read three times
 
     def present(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -242,8 +252,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int =
     strength = 2 * (
         part(F.col("bad"), rows * max(share, 1e-9)) + part(rows - F.col("bad"), rows * max(1 - share, 1e-9))
     )  # how far the label's share among texts with the term is from its share among all
-    chosen = counts.where((F.col("n") >= 3) & (F.col("bad") > 2 * share * F.col("n"))).withColumn("strength", strength).where("strength > 12").orderBy(F.desc("strength"), "term").limit(MOST_TERMS)
-    hashes = np.sort(np.array([r.term for r in chosen.select("term").collect()], np.int64).view(np.uint64))
+    chosen = counts.where((F.col("n") >= 3) & (F.col("bad") > 2 * share * F.col("n")) & (strength > LEAST_STRENGTH))
+    hashes = np.sort(chosen.select("term").toArrow()["term"].to_numpy().astype(np.int64).view(np.uint64))
     if not len(hashes):
         hashes = np.zeros(1, np.uint64)  # no word has this hash
 
@@ -262,30 +272,30 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int =
     def vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             text, term, times = _terms(chunk.column("text"), hashes)
-            cuts = np.searchsorted(text, np.arange(1, chunk.num_rows))
-            few = [pa.array([x.tolist() for x in np.split(v, cuts)], pa.list_(pa.int64())) for v in (term, times)]
-            text, word, often = _bags(chunk.column("text"))
             sizes = np.bincount(text, minlength=chunk.num_rows)
-            whole = [lists(word.view(np.int64), sizes, pa.int64()), lists(often, sizes, pa.int32())]
-            yield pa.record_batch([*few, chunk.column("label"), *whole], names=["terms", "times", "label", "words", "often"])
-
-    rows = examples.mapInArrow(vectors, "terms array<bigint>, times array<bigint>, label int, words array<bigint>, often array<int>").toArrow()
-    keys = list(zip(*(rows[c].to_pylist() for c in ("terms", "times", "label"))))
-    order = sorted(range(len(keys)), key=keys.__getitem__)
-    marked = np.array([keys[i][2] for i in order], float)
-    index = Index.build(hashes, np.maximum(idf, 1e-3), [(np.array(keys[i][0], np.int64), np.array(keys[i][1], np.int64)) for i in order], marked)
-    whole = rows.select(["words", "often"]).take(pa.array(order, pa.int64()))
-    flat = lambda name: np.concatenate([np.zeros(0, np.int64), *(c.flatten().to_numpy() for c in whole[name].chunks)]).astype(np.int64)
-    sizes = np.array(pc.list_value_length(whole["words"]).to_pylist(), np.int64)
-    index.copies = Copies(flat("words").view(np.uint64), flat("often"), sizes, marked)
+            runs, many = _sketches(chunk.column("text"))
+            columns = [lists(term, sizes, pa.int64()), lists(times, sizes, pa.int64()), lists(runs.view(np.int64), many, pa.int64())]
+            yield pa.record_batch([chunk.column("id"), *columns, chunk.column("label")], names=["id", "terms", "times", "runs", "label"])
+
+    kind = docs.schema[id_column].dataType.simpleString()
+    found = examples.mapInArrow(vectors, f"id {kind}, terms array<bigint>, times array<bigint>, runs array<bigint>, label int").toArrow().combine_chunks()
+    found = found.sort_by("id")
+    each = lambda name: [np.asarray(x.values, np.int64) for x in found[name]]
+    marked = found["label"].to_numpy().astype(float)
+    index = Index.build(hashes, np.maximum(idf, 1e-3), list(zip(each("terms"), each("times"))), marked)
+    runs = each("runs")
+    flat = np.concatenate([np.zeros(0, np.int64), *runs]).view(np.uint64)
+    index.copies = Copies(flat, np.array([len(x) for x in runs], np.int64), marked)
+    index.ids = found["id"].combine_chunks() if len(found) else pa.array([], found.schema.field("id").type)
+    index.kind = kind
     return index
 
 
 def score(docs: DataFrame, index: Index, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The id column, ``score`` from 0 to 1, and ``evidence`` (numbers of the
+    """The id column, ``score`` from 0 to 1, and ``evidence`` (ids of the
     nearest examples) of every whole text; one row for each row given. A null
     text counts as empty; other columns are not read."""
-    shared = docs.sparkSession.sparkContext.broadcast(index)  # bounded by MOST_EXAMPLES and MOST_TERMS
+    shared = docs.sparkSession.sparkContext.broadcast(index)  # bounded by the number of examples
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
@@ -296,9 +306,12 @@ def score(docs: DataFrame, index: Index, id_column: str = "doc_id", text_column:
             for i, copied in known.copies.find(chunk.column("text")).items():
                 if copied[0] > found[i][0]:
                     found[i] = copied
-            columns = [pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64()))]
+            sizes = np.array([len(e) for _, e in found], np.int64)
+            offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+            ids = known.ids.take(pa.array([k for _, e in found for k in e], pa.int64()))
+            columns = [pa.array([s for s, _ in found], pa.float64()), pa.ListArray.from_arrays(offsets, ids)]
             yield pa.record_batch([chunk.column(0), *columns], names=["id", "score", "evidence"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     given = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return given.mapInArrow(run, f"id {kind}, score double, evidence array<bigint>").withColumnRenamed("id", id_column)
+    return given.mapInArrow(run, f"id {kind}, score double, evidence array<{index.kind}>").withColumnRenamed("id", id_column)

@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -72,8 +73,6 @@ def test_token_counts_equal_a_plain_search(docs):
 def test_wavelet_matrix():
     pick = random.Random(3)
     ids = [min(int(pick.paretovariate(0.6)), 49_000) for _ in range(5000)]
-    import numpy as np
-
     matrix = WaveletMatrix.build(np.array(ids), 16)
     assert matrix.ids().tolist() == ids
     assert matrix.access(np.arange(0, 5000, 7)).tolist() == ids[::7]
@@ -271,6 +270,33 @@ def test_copies_of_toxic_examples_are_toxic_whatever_their_words(spark):
     assert {k for k, score in scores.items() if score >= 0.3} == {k for k in range(400) if k % 20 == 0 and k % 200 in known}
 
 
+def test_nearest_examples_equal_a_full_search():
+    draw = np.random.default_rng(4)
+    vectors = []
+    for _ in range(900):  # more than a few blocks, with ties and repeated vectors
+        terms = np.unique(draw.zipf(1.3, draw.integers(0, 12)) % 60)
+        vectors.append((terms, draw.integers(1, 4, len(terms))))
+    idf = draw.uniform(0.1, 5, 60)
+    index = toxicity.Index.build(np.arange(60, dtype=np.uint64), idf, vectors, draw.integers(0, 2, 900).astype(float))
+    dense = np.zeros((len(index.members), 60))
+    for row, member in enumerate(index.members):
+        dense[row, vectors[member][0]] = index.weigh(*vectors[member], idf)
+    for terms, times in vectors[:200]:
+        if len(terms):
+            every = dense[:, terms] @ index.weigh(terms, times, idf)
+            least = np.sort(every[every > 0])[::-1][: toxicity.NEIGHBOURS][-1]
+            close, cosine = index.nearest(terms, times)
+            assert set(np.flatnonzero(every >= least + 1e-8)) <= set(close) <= set(np.flatnonzero(every >= least - 1e-8))
+            assert np.allclose(cosine, every[close]) and (np.diff(cosine) <= 0).all()
+
+
+def test_toxicity_is_calibrated_on_held_out_documents(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    scored = toxicity.score(docs, toxicity.train(docs, labels)).join(labels, "doc_id").where(held_out())
+    bins = scored.groupBy(F.floor(F.col("score") * 5)).agg(F.count("*").alias("n"), F.avg("score").alias("said"), F.avg("toxic").alias("true")).collect()
+    assert sum(b.n * abs(b.said - b.true) for b in bins) / sum(b.n for b in bins) < 0.05
+
+
 @pytest.mark.parametrize("model, label, least", [(toxicity, "toxic", 0.6), (quality_model, "quality", 0.9)])
 def test_classifiers_on_held_out_documents(spark, data_root, docs, model, label, least):
     read = lambda name: spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet")
