@@ -1,10 +1,14 @@
 """Near copies of documents: an exact Jaccard join of word shingles.
 
-Two sets whose similarity reaches the threshold share one of their first
-shingles in any common order, if enough of them are taken. With frequent
-shingles last, these are rare ones, so passages that many documents share
-bring nobody together. Documents of like size that share such a shingle meet
-in a tile. Each is compared with the one that it meets most often, and then
+Sets are dealt into bands by size. In a band, the hashes of shingles are cut
+into ranges, a few more than there can be shingles that two similar sets don't
+have in common: so similar sets agree wholly on some range, which is their
+tile, while texts that merely share a passage hardly ever do. Shingles that are
+found everywhere are left out of this comparison, which can only make similar
+sets agree on more ranges. Where that leaves a set with too few, it also gets
+tiles by its rarest shingles, of which similar sets share one.
+
+Each set is then compared with the one that it meets most often, and then
 only with those that could still be linked and aren't connected yet. A
 comparison counts common bits of two hashed bitmaps, which bounds the overlap
 from above, before it intersects the sorted shingles.
@@ -16,10 +20,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from statevec.llm.arrow import text_chunks
-from statevec.llm.components import components, stored
+from statevec.llm.components import Steps, components
 from statevec.llm.hashing import mix
 from statevec.llm.words import Words, shingles
 
@@ -29,6 +33,8 @@ BITMAP = 1024
 #: reports those that it has met often.
 BUCKET_BITS = 21
 OFTEN = 2
+#: Where each band of sizes begins: every second one doubles the size.
+BANDS = np.unique(np.ceil(2 ** (np.arange(62) / 2)).astype(np.int64))
 
 
 def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -48,23 +54,44 @@ def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _tiles(found: np.ndarray, sizes: np.ndarray, percent: int, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For all sets, the tiles that each belongs to, and their number.
-    ``seen`` says how frequent the shingles of each bucket are."""
+    """The tiles of all sets, and the set that each is of. ``seen`` says how
+    frequent the shingles of each bucket are; 0 stands for rare ones."""
     text = np.repeat(np.arange(len(sizes)), sizes)
-    order = np.lexsort([found, seen[_bucket(found)], text])
-    first = sizes + (-sizes * percent // 100) + (sizes > 0)  # the others are too few to reach the threshold
-    begin = np.cumsum(sizes) - sizes
-    at = np.arange(first.sum()) + np.repeat(begin - (np.cumsum(first) - first), first)
-    shingle, owner = found[order[at]], np.repeat(np.arange(len(sizes)), first)
-    # bands are as wide as a doubling; the largest partner can lie in the next
-    band = np.frexp(sizes)[1]
-    further = np.frexp(sizes * 100 // percent)[1] > band
-    also = further[owner]
-    name = lambda some, step: mix(shingle[some] + mix((band[owner[some]] + step).astype(np.uint64)))
-    keys = np.concatenate([name(slice(None), 0), name(also, 1)])
-    owners = np.concatenate([owner, owner[also]])
-    order = np.argsort(owners, kind="stable")
-    return keys[order].view(np.int64), first * (1 + further)
+    often = seen[_bucket(found)]
+    rare = (often == 0).astype(np.int64)
+    value = np.where(rare, mix(found), np.uint64(0))
+    band = np.searchsorted(BANDS, sizes, side="right")
+    last = np.searchsorted(BANDS, sizes * 100 // percent, side="right")  # of the largest partner
+    keys, owners, short = [], [], np.zeros(len(sizes), bool)
+    for step in range(int((last - band).max(initial=0)) + 1):
+        here = np.minimum(band + step, len(BANDS) - 1)
+        apart = 2 * (BANDS[here] - 1) * (100 - percent) // (100 + percent)  # shingles that similar sets don't share
+        some = (band + step <= last) & (apart > 0) & (sizes > 0)  # else only equal sets are similar
+        inside = np.flatnonzero(some[text])
+        if not len(inside):
+            continue
+        owner = text[inside]
+        ranges = apart + 2 + apart // 6
+        part = ((found[inside] >> np.uint64(32)) * ranges[owner].astype(np.uint64)) >> np.uint64(32)
+        edge = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])))
+        filled = np.add.reduceat(rare[inside], edge) > 0
+        total, edge = np.add.reduceat(value[inside], edge)[filled], edge[filled]
+        keys.append(mix(total + mix(part[edge] * np.uint64(len(BANDS)) + here[owner[edge]].astype(np.uint64))))
+        owners.append(owner[edge])
+        short |= some & (np.bincount(owner[edge], minlength=len(sizes)) <= apart)
+    if short.any():
+        inside = np.flatnonzero(short[text])
+        inside = inside[np.lexsort([found[inside], often[inside], text[inside]])]
+        many = np.where(short, sizes, 0)
+        first = np.where(short, sizes + (-sizes * percent // 100) + 1, 0)  # the others are too few to be similar
+        at = np.arange(first.sum()) + np.repeat(np.cumsum(many) - many - (np.cumsum(first) - first), first)
+        shingle, owner = found[inside[at]], np.repeat(np.arange(len(sizes)), first)
+        for step in range(int((last - band)[short].max()) + 1):
+            some = band[owner] + step <= last[owner]
+            keys.append(mix(shingle[some] ^ mix((band[owner[some]] + step + len(BANDS)).astype(np.uint64))))
+            owners.append(owner[some])
+    keys, owners = np.concatenate([np.zeros(0, np.uint64), *keys]), np.concatenate([np.zeros(0, np.int64), *owners])
+    return keys.view(np.int64), owners
 
 
 def _bucket(found: np.ndarray) -> np.ndarray:
@@ -126,26 +153,27 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_column: s
     """
 
     def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, id_ = np.zeros(1 << BUCKET_BITS, np.int32), pa.null()
         for chunk in text_chunks(batches):
             found, sizes, nodes = shingle_sets(chunk.column("text"), width)
-            maps = pa.array(map(_bitmap, np.split(found, np.cumsum(sizes)[:-1])), pa.binary())
-            yield pa.record_batch([chunk.column("id"), pa.array(sizes), pa.array(nodes, mask=sizes == 0), maps], names=["id", "n_shingles", "node", "map"])
-
-    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(1 << BUCKET_BITS, np.int32)
-        for chunk in text_chunks(batches):
-            bucket, more = np.unique(_bucket(shingle_sets(chunk.column("text"), width)[0]), return_counts=True)
+            bucket, more = np.unique(_bucket(found), return_counts=True)
             n[bucket] += more
+            id_ = chunk.column("id").type
+            maps = pa.array(map(_bitmap, np.split(found, np.cumsum(sizes)[:-1])), pa.binary())
+            none = pa.nulls(chunk.num_rows, pa.int64())
+            yield pa.record_batch([chunk.column("id"), pa.array(sizes), pa.array(nodes, mask=sizes == 0), maps, none, none], names=columns)
         often = np.flatnonzero(n >= OFTEN + 4 * n.mean())
-        yield pa.record_batch([pa.array(often), pa.array(n[often].astype(np.int64))], names=["bucket", "n"])
+        if len(often):
+            none = lambda type_: pa.nulls(len(often), type_)
+            yield pa.record_batch([none(id_), none(pa.int64()), none(pa.int64()), none(pa.binary()), pa.array(often), pa.array(n[often].astype(np.int64))], names=columns)
 
     def tiled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, often = set(), shared.value
         for chunk in text_chunks(batches):
             found, sizes, nodes = shingle_sets(chunk.column("text"), width)
-            tiles, many = _tiles(found, sizes, percent, often)
-            new = np.fromiter((not (n in seen or seen.add(n)) for n in nodes.tolist()), bool, len(nodes))  # a task names a set once
-            yield pa.record_batch([pa.array(tiles[np.repeat(new, many)]), pa.array(np.repeat(nodes, many * new))], names=["tile", "node"])
+            tiles, owners = _tiles(found, sizes, percent, often)
+            new = np.fromiter((not (n in seen or seen.add(n)) for n in nodes.tolist()), bool, len(nodes))[owners]  # a task names a set once
+            yield pa.record_batch([pa.array(tiles[new]), pa.array(nodes[owners[new]])], names=["tile", "node"])
 
     def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -153,49 +181,58 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_column: s
             each = np.split(found, np.cumsum(sizes)[:-1])
             yield pa.record_batch([pa.array(nodes), pa.array([s.tobytes() for s in each], pa.binary())], names=["node", "shingles"])
 
+    steps = Steps(docs.sparkSession, "near-copies")
+    columns = ["id", "n_shingles", "node", "map", "bucket", "n"]
     kind = docs.schema[id_column].dataType.simpleString()
     given = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    rows = stored(given.mapInArrow(measured, f"id {kind}, n_shingles bigint, node bigint, map binary"), "sets")
+    all_ = steps.store(given.mapInArrow(measured, f"id {kind}, n_shingles bigint, node bigint, map binary, bucket bigint, n bigint"))
+    rows = all_.where("bucket IS NULL").drop("bucket", "n")
 
-    # any order of shingles gives the same links; this one gives few comparisons
-    frequent = given.select("text").mapInArrow(counted, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    # any choice of frequent shingles gives the same links; this one gives few comparisons
+    frequent = all_.where("bucket IS NOT NULL").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     often = np.zeros(1 << BUCKET_BITS, np.int32)
     often[frequent["bucket"].to_numpy()] = np.minimum(frequent["n"].to_numpy(), (1 << 31) - 1)
     shared = docs.sparkSession.sparkContext.broadcast(often)  # 8 MB, whatever the input
 
-    by_tile = Window.partitionBy("tile")
-    tiles = given.select("text").mapInArrow(tiled, "tile bigint, node bigint")
-    members = stored(tiles.withColumn("first", F.min("node").over(by_tile)).withColumn("last", F.max("node").over(by_tile)).where("first < last").drop("last").distinct(), "tiles")
+    tiles = steps.store(given.select("text").mapInArrow(tiled, "tile bigint, node bigint"))
+    busy = steps.store(tiles.groupBy("tile").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").drop("last"))
+    members = steps.store(tiles.join(busy, "tile").distinct())
+    steps.drop(tiles, busy)
 
     met = rows.join(members.select("node").distinct(), "node", "left_semi")
-    sketches = stored(met.groupBy("node").agg(F.min_by(F.struct("id", F.col("n_shingles").alias("size"), "map"), "id").alias("one")).select("node", "one.*"), "sketches")
+    sketches = steps.store(met.groupBy("node").agg(F.min_by(F.struct("id", F.col("n_shingles").alias("size"), "map"), "id").alias("one")).select("node", "one.*"))
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the pairs that link. Shingles are taken from the texts
         again, for the few sets that the bitmaps leave."""
-        near = stored(_possible(pairs, sketches, percent), "near")
-        nodes = near.select("a").union(near.select("b")).distinct().withColumnRenamed("a", "node")
-        owners = sketches.join(nodes, "node", "left_semi").select("id").distinct()
+        near = steps.store(_possible(pairs, sketches, percent))
+        nodes = steps.store(near.select("a").union(near.select("b")).distinct().withColumnRenamed("a", "node"))
+        # stored, so that Spark knows the size and broadcasts ids rather than shuffle texts
+        owners = steps.store(sketches.join(nodes, "node", "left_semi").select("id").distinct())
         sets = given.join(owners, "id", "left_semi").select("text").mapInArrow(listed, "node bigint, shingles binary")
-        sets = stored(sets.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "shingles")
-        return stored(_alike(near, sets, percent), "links")
+        sets = steps.store(sets.join(nodes, "node", "left_semi").dropDuplicates(["node"]))
+        links = steps.store(_alike(near, sets, percent))
+        steps.drop(near, nodes, owners, sets)
+        return links
 
     # each set against the first of its tiles, and then what that leaves open
-    met = members.where("node != first").groupBy("node", "first").agg(F.count("*").alias("n"))
-    nearest = met.groupBy("node").agg(F.max_by("first", F.struct("n", "first")).alias("b")).select(F.col("node").alias("a"), "b")
+    often_met = members.where("node != first").groupBy("node", "first").agg(F.count("*").alias("n"))
+    nearest = often_met.groupBy("node").agg(F.max_by("first", F.struct("n", "first")).alias("b")).select(F.col("node").alias("a"), "b")
     links = linked(nearest)
 
     def apart(links: DataFrame) -> DataFrame:
-        """Members of tiles that hold more than one component."""
-        rooted = members.join(components(links), "node", "left").select("tile", "node", F.coalesce("root", "node").alias("root"))
-        split = rooted.withColumn("least", F.min("root").over(by_tile)).withColumn("most", F.max("root").over(by_tile))
-        return stored(split.where("least < most").select("tile", "node", "root"), "apart")
+        """Members of tiles that hold more than one component, with the
+        smallest component of the tile and one of its members."""
+        rooted = steps.store(members.join(components(links), "node", "left").select("tile", "node", F.coalesce("root", "node").alias("root")))
+        split = rooted.groupBy("tile").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.min(F.struct("root", "node"))["node"].alias("head"))
+        found = steps.store(rooted.join(split.where("least < most").drop("most"), "tile"))
+        steps.drop(rooted)
+        return found
 
     # one of each component against one of another, so that halves of a large
     # group are joined before any of their members would meet in pairs
-    heads = apart(links).groupBy("tile", "root").agg(F.min("node").alias("a"))
-    pairs = heads.withColumn("b", F.min_by("a", "root").over(by_tile)).where("a != b").select("a", "b").distinct()
-    done = stored(pairs, "pairs")
+    heads = apart(links).where("root != least").groupBy("tile", "root", "head").agg(F.min("node").alias("a"))
+    done = steps.store(heads.select("a", F.col("head").alias("b")).distinct())
     links = links.union(linked(done))
     left = apart(links)
     other = left.select("tile", F.col("node").alias("b"), F.col("root").alias("other"))

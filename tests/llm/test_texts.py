@@ -132,6 +132,32 @@ def test_near_copies_equal_all_pairs(spark, empty):
     assert near_copies.near_copies(empty).count() == 0
 
 
+def test_tiles_bring_similar_sets_together_and_few_others():
+    """Similar sets share a tile whichever shingles count as frequent, at all
+    sizes; texts that only share stock sentences hardly ever meet."""
+    draw = np.random.default_rng(6)
+    for percent in (80, 90):
+        for size in [*range(1, 40), 64, 100, 101, 300, 1000]:
+            base = draw.integers(1, 1 << 63, 2 * size, np.uint64) * np.uint64(2)
+            left = int(2 * size * (100 - percent) / (100 + percent))  # not shared by sets of about this size
+            for _ in range(4):
+                gone, new = draw.integers(0, left // 2 + 1, 2)
+                a, b = np.sort(base[:size]), np.sort(base[gone : size + new])
+                common = len(np.intersect1d(a, b))
+                if 100 * common < percent * (len(a) + len(b) - common) or np.array_equal(a, b):
+                    continue
+                often = draw.integers(0, 3, 1 << near_copies.BUCKET_BITS) * draw.integers(0, 2)
+                tiles, owners = near_copies._tiles(np.concatenate([a, b]), np.array([len(a), len(b)]), percent, often)
+                assert set(tiles[owners == 0]) & set(tiles[owners == 1]), (percent, len(a), len(b), common)
+    stock = [draw.integers(1, 1 << 63, 12, np.uint64) for _ in range(20)]
+    texts = [np.unique(np.concatenate([*(stock[k] for k in draw.integers(0, 20, 5)), draw.integers(1, 1 << 63, 60, np.uint64)])) for _ in range(2000)]
+    often = np.zeros(1 << near_copies.BUCKET_BITS, np.int64)
+    often[near_copies._bucket(np.concatenate(stock))] = 9
+    tiles, _ = near_copies._tiles(np.concatenate(texts), np.array([len(t) for t in texts]), 80, often)
+    _, many = np.unique(tiles, return_counts=True)
+    assert (many * (many - 1) // 2).sum() < 200
+
+
 def test_components(spark):
     links = [(k, k + 1) for k in range(40)] + [(101, 100), (100, 101), (7, 7)]
     found = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
