@@ -1,5 +1,5 @@
 """Jobs over stored tables: each takes a session and the folder that holds
-``documents``, ``labels`` and ``benchmark``, and returns a DataFrame.
+``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages``, and returns a DataFrame.
 
 Jobs that tokenise take the tokenizers' folder from ``tokenizers``, which
 defaults to the environment variable TOKENIZER_DIR.
@@ -7,12 +7,14 @@ defaults to the environment variable TOKENIZER_DIR.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from statevec.llm import benchmark_leaks, byte_bpe, licenses, near_copies, pii, quality_model, quality_rules, token_counts, token_shards, toxicity
+from statevec.llm import benchmark_leaks, byte_bpe, clusters, licenses, near_copies, pii, quality_model, quality_rules, token_counts, token_shards, toxicity
+from statevec.llm.components import stored
 from statevec.llm.labelled import held_out
 from statevec.sources.tables import work_root
 
@@ -100,3 +102,14 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in every document, by signature rules."""
     return licenses.scan(_read(spark, tables_dir, "documents")).drop("detections")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster all embeddings: each vector's cluster and squared distance, the
+    distances summed over its cluster and over all, and its centroid's checksum."""
+    rows, centroids = clusters.cluster(_read(spark, tables_dir, "embeddings"))
+    rows = stored(rows, "clustered")  # read for the sums and for the rows
+    sums = rows.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    named = spark.createDataFrame([(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centroids.tolist())], "cluster int, centroid_sha256 string")
+    each = sums.join(named, "cluster").crossJoin(sums.agg(F.sum("cluster_inertia").alias("inertia")))  # one row
+    return rows.join(F.broadcast(each), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")  # a row for each cluster
