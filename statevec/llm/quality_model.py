@@ -59,7 +59,7 @@ def fit(rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 4, b
     if len(np.unique(labels)) < 2:
         return forest
     cuts = [np.unique(np.quantile(x, np.linspace(0, 1, bins + 1)[1:-1], method="lower")) for x in rows.T]
-    binned = np.column_stack([np.searchsorted(c, x, side="left") for c, x in zip(cuts, rows.T)])
+    binned = [np.searchsorted(c, x, side="left") for c, x in zip(cuts, rows.T)]
     total = np.full(len(rows), start)
     for t in range(trees):
         chance = 1 / (1 + np.exp(-total))
@@ -69,8 +69,9 @@ def fit(rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 4, b
             first, many = (1 << level) - 1, 1 << level
             gains = np.full((many, len(cuts)), 0.0)
             best = np.zeros((many, len(cuts)), np.int64)
+            base = (node - first) * bins
             for f in range(len(cuts)):
-                at = (node - first) * bins + binned[:, f]
+                at = base + binned[f]
                 g, h = (np.bincount(at, w, many * bins).reshape(many, bins).cumsum(axis=1) for w in (slope, bend))
                 all_g, all_h = g[:, -1:], h[:, -1:]
                 gain = g**2 / (h + smooth) + (all_g - g) ** 2 / (all_h - h + smooth) - all_g**2 / (all_h + smooth)

@@ -13,7 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from statevec.llm import benchmark_leaks, byte_bpe, clusters, licenses, near_copies, pii, quality_model, quality_rules, token_counts, token_shards, toxicity
+from statevec.llm import benchmark_leaks, byte_bpe, clusters, html_text, licenses, near_copies, pii, quality_model, quality_rules, token_counts, token_shards, toxicity
 from statevec.llm.components import stored
 from statevec.llm.labelled import held_out
 from statevec.sources.tables import work_root
@@ -113,3 +113,10 @@ def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     named = spark.createDataFrame([(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centroids.tolist())], "cluster int, centroid_sha256 string")
     each = sums.join(named, "cluster").crossJoin(sums.agg(F.sum("cluster_inertia").alias("inertia")))  # one row
     return rows.join(F.broadcast(each), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")  # a row for each cluster
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _read(spark, tables_dir, "pages")
+    texts = html_text.extract(pages, html_text.train(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
