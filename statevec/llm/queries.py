@@ -13,13 +13,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from statevec.llm import benchmark_leaks, byte_bpe, clusters, html_text, licenses, near_copies, pii, quality_model, quality_rules, token_counts, token_shards, toxicity
+from statevec.llm import alignment, benchmark_leaks, byte_bpe, clusters, html_text, licenses, near_copies, pii, quality_model, quality_rules, token_counts, token_shards, toxicity
 from statevec.llm.components import stored
 from statevec.llm.labelled import held_out
 from statevec.sources.tables import work_root
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -120,3 +121,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _read(spark, tables_dir, "pages")
     texts = html_text.extract(pages, html_text.train(pages))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Align the tokens of a byte-level BPE and a piece model in every document."""
+    return alignment.align(_read(spark, tables_dir, "documents"), _tokenizer(BYTE_RANKS, tokenizers), _tokenizer(PIECE_MODEL, tokenizers))
