@@ -142,8 +142,24 @@ FROM file_status s JOIN landed_snapshots l USING (file_id)
 WHERE s.status <> 'ok'"""
 
 
+def clean_table_check() -> str:
+    return f"WITH rebuilt AS ({_body(load('clean_rows'))})\nSELECT * FROM ({_body(load('clean_table_check'))})"
+
+
+def silver_by_event_date() -> str:
+    return (
+        f"WITH merged AS ({_body(load('silver_incremental_merge'))}),\nbatch AS ({_body(load('clean_rows'))})\n"
+        f"SELECT * FROM ({_body(load('silver_by_event_date'))})"
+    )
+
+
+def catch_up_ingest() -> str:
+    return f"WITH decoded AS ({_decoded()})\nSELECT * FROM ({_body(load('catch_up_ingest'))})"
+
+
 # Queries whose load instant is open: compare every other column.
 OPEN_COLUMNS = {
+    "catch_up_ingest": ("ingested_at",),
     "stream_rejected_files": ("ingested_at",),
     "bronze_ingest": ("ingested_at",),
     "bronze_stream_ingest": ("ingested_at",),
@@ -195,4 +211,7 @@ def statements() -> dict[str, str]:
     out["stream_live_positions"] = stream_metric("live_map_positions")
     out["stream_quality_report"] = stream_quality_report()
     out["end_to_end_run"] = end_to_end_run()
+    out["clean_table_check"] = clean_table_check()
+    out["silver_by_event_date"] = silver_by_event_date()
+    out["catch_up_ingest"] = catch_up_ingest()
     return out

@@ -16,10 +16,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from statevec.operators import audit
 from statevec.operators import clean as clean_ops
 from statevec.operators import flights
 from statevec.operators import metrics as M
 from statevec.plans.bronze import ingest_files
+from statevec.plans.dated import DatedCleanTable
 from statevec.plans.layers import rebuild_gold, rebuild_silver
 from statevec.plans.maintenance import compact_by_date, quarantine_rejects
 from statevec.plans.merge import merge_into_clean
@@ -222,3 +224,15 @@ def silver_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = TableStore.for_run(spark, "merge")
     existing = read_input(spark, tables_dir, CLEAN)
     return merge_into_clean(store, read_input(spark, tables_dir, RAW), existing=existing).table
+
+
+def silver_by_event_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lay the clean table out by contact date and merge the raw rows into it, rewriting only the dates they touch: what changed per date."""
+    table = DatedCleanTable(TableStore.for_run(spark, "dated"))
+    table.create(read_input(spark, tables_dir, CLEAN))
+    return table.merge(read_input(spark, tables_dir, RAW))
+
+
+def clean_table_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contacts that the stored clean table lacks, has too many or holds differently than a rebuild from the raw history."""
+    return audit.clean_table_check(read_input(spark, tables_dir, CLEAN), read_input(spark, tables_dir, RAW))

@@ -88,9 +88,12 @@ def _values_ok(values: Column) -> Column:
     return ok
 
 
-#: Stands behind a body while it is parsed.
+#: Name of a member put at the end of a body's object while it is parsed.
 BODY_END = "end of snapshot body"
 
+_ENVELOPE = f"time variant, states array<variant>, `{BODY_END}` variant, _defect string"
+_STRICT = {"columnNameOfCorruptRecord": "_defect", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parse_envelopes(landed: DataFrame) -> DataFrame:
     """Classify every landed file and expose its snapshot time and vectors.
@@ -102,40 +105,33 @@ def parse_envelopes(landed: DataFrame) -> DataFrame:
     ``array<array<variant>>``, null unless status is ok), keeping the input
     columns.
 
-    The body is parsed as the first item of a list that ends in a marker, so
-    trailing text after the object, a bracket included, or a second object
-    makes the file malformed. Each body is
-    parsed once; callers select on ``status`` with :func:`explode_vectors`
+    The file is split while it is parsed: each vector becomes a value of its
+    own, so a body may be larger than a single VARIANT value can be. A marker
+    is put behind the last member of the object. Where text follows the object,
+    a bracket or a second object included, the marker isn't part of it and the
+    file is malformed. Each body is parsed once; callers select on ``status`` with :func:`explode_vectors`
     rather than a filter, so the optimizer never copies the parse into a
     pushed-down predicate.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f', "{BODY_END}"]')))
-    parsed = landed.withColumn("_wrapped", _as_list(wrapped))
-    items = F.col("_wrapped")
-    parsed = parsed.withColumn(
-        "_doc", F.when(
-            (F.array_size(items) == 2) & (F.try_variant_get(F.get(items, 1), "$", "string") == BODY_END),
-            F.get(items, 0),
-        )
-    ).drop("_wrapped")
-
-    d = F.col("_doc")
-    is_object = F.try_variant_get(d, "$", "map<string,variant>").isNotNull()
-    states_v = F.try_variant_get(d, "$.states", "variant")
-    time_v = F.try_variant_get(d, "$.time", "variant")
+    space = F.lit(" \t\r\n")
+    body = F.rtrim("body", space)
+    members = F.substring(body, F.lit(1), F.length(body) - 1)
+    comma = F.when(F.trim(members, space) == F.lit("{"), "").otherwise(",")  # none in an empty object
+    marked = F.when(F.endswith(body, F.lit("}")), F.concat(members, comma, F.lit(f'"{BODY_END}": true}}')))
+    d = F.from_json(marked, _ENVELOPE, _STRICT)
+    parsed = landed.withColumn("_doc", d)
+    states, time_v = F.col("_doc.states"), F.col("_doc.time")
     time_whole = F.coalesce(_variant_kind(time_v).isin(_WHOLE), F.lit(False))
     parts = parsed.select(
         *landed.columns,
-        is_object.alias("_is_object"),
-        (states_v.isNull() | F.is_variant_null(states_v)).alias("_no_states"),
-        _as_list(states_v).alias("_items"),
-        F.try_variant_get(states_v, "$", "array<array<variant>>").alias("_vectors"),
+        (F.col(f"_doc.`{BODY_END}`").isNotNull() & F.col("_doc._defect").isNull()).alias("_well_formed"),
+        states.alias("_items"),
+        F.transform(states, _as_list).alias("_vectors"),
         time_whole.alias("_time_whole"),
         F.variant_get(F.when(time_whole, time_v), "$", "bigint").alias("_time"),
     )
 
-    well_formed = F.col("_is_object") & (F.col("_no_states") | F.col("_items").isNotNull())
-    all_lists = F.col("_no_states") | F.col("_vectors").isNotNull()
+    well_formed = F.coalesce(F.col("_well_formed"), F.lit(False))
     # An item that is not a list becomes a null element of _vectors.
     long_enough = F.coalesce(
         F.forall(
@@ -147,7 +143,7 @@ def parse_envelopes(landed: DataFrame) -> DataFrame:
     status = (
         F.when(~well_formed, F.lit(MALFORMED))
         .when(~F.col("_time_whole"), F.lit(MISSING_TIME))
-        .when(~(all_lists & long_enough), F.lit(SHORT_VECTOR))
+        .when(~long_enough, F.lit(SHORT_VECTOR))
         .when(~typed, F.lit(BAD_VALUE))
         .otherwise(F.lit(OK))
     )

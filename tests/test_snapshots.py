@@ -1,6 +1,9 @@
 """Classification and decoding of landed snapshot files (made-up bodies)."""
 
 import json
+import os
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
@@ -135,3 +138,29 @@ def test_text_after_the_object_is_malformed(spark):
     bodies = [good, good + "]", good + "] more", good + " more", f"{good}, {good}", ""]
     rows = S.parse_envelopes(landed(spark, bodies)).orderBy("file_id").collect()
     assert [r["status"] for r in rows] == ["ok"] + ["malformed"] * 5
+
+
+# A body of 140 made-up vectors, each followed by a megabyte that is to be ignored.
+_LARGE_BODY = """
+from pyspark.sql import SparkSession, functions as F
+from statevec.sources.snapshots import decode_states
+
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+vector = '["3c6444", "DLH9LF", "Germany", 1, 2, 8.5, 50.1, 11000, false, 230.5, 90, 0, null, 11200, "1000", false, 0, "'
+many = F.col("id").cast("int") + 139  # not a constant, which would become part of the plan
+body = F.concat(
+    F.lit('{"time": 1772409600, "states": ['),
+    F.repeat(F.concat(F.lit(vector), F.repeat(F.lit("x"), F.lit(1 << 20)), F.lit('"], ')), many), F.lit(vector + '"]]}'),
+)
+landed = spark.range(1).select(F.col("id").alias("file_id"), F.lit("big.json").alias("file_path"), F.current_timestamp().alias("landed_at"), body.alias("body"))
+print("decoded", decode_states(landed).where("icao24 = '3c6444' AND baro_altitude = 11000").count())
+"""
+
+
+def test_body_larger_than_a_variant_value_loads():
+    # in a process of its own, as such a file needs more memory than other tests
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    settings = {"PYSPARK_SUBMIT_ARGS": "--driver-memory 6g pyspark-shell", "PYTHONPATH": root}
+    inherited = {k: v for k, v in os.environ.items() if k != "PYSPARK_GATEWAY_PORT"}
+    done = subprocess.run([sys.executable, "-c", _LARGE_BODY], env=inherited | settings, capture_output=True, text=True, timeout=300)
+    assert "decoded 140" in done.stdout, done.stderr[-2000:]
