@@ -142,6 +142,11 @@ FROM file_status s JOIN landed_snapshots l USING (file_id)
 WHERE s.status <> 'ok'"""
 
 
+def json_folder_stream() -> str:
+    """Decoded rows, each naming its file."""
+    return decode_states().replace("SELECT v ->> '$[0]'", "SELECT file_id, v ->> '$[0]'")
+
+
 def clean_table_check() -> str:
     return f"WITH rebuilt AS ({_body(load('clean_rows'))})\nSELECT * FROM ({_body(load('clean_table_check'))})"
 
@@ -160,6 +165,7 @@ def catch_up_ingest() -> str:
 # Queries whose load instant is open: compare every other column.
 OPEN_COLUMNS = {
     "catch_up_ingest": ("ingested_at",),
+    "json_folder_stream": ("ingested_at",),
     "stream_rejected_files": ("ingested_at",),
     "bronze_ingest": ("ingested_at",),
     "bronze_stream_ingest": ("ingested_at",),
@@ -211,6 +217,7 @@ def statements() -> dict[str, str]:
     out["stream_live_positions"] = stream_metric("live_map_positions")
     out["stream_quality_report"] = stream_quality_report()
     out["end_to_end_run"] = end_to_end_run()
+    out["json_folder_stream"] = json_folder_stream()
     out["clean_table_check"] = clean_table_check()
     out["silver_by_event_date"] = silver_by_event_date()
     out["catch_up_ingest"] = catch_up_ingest()

@@ -10,7 +10,7 @@ SELECT v ->> '$[0]' AS icao24, v ->> '$[1]' AS callsign, v ->> '$[2]' AS origin_
        (v -> '$[15]')::BOOLEAN AS spi, (v -> '$[16]')::BIGINT AS position_source,
        snapshot_time
 FROM (
-  SELECT s.snapshot_time, unnest(json_extract(l.body, '$.states[*]')) AS v
+  SELECT s.file_id, s.snapshot_time, unnest(json_extract(l.body, '$.states[*]')) AS v
   FROM (SELECT file_id, snapshot_time FROM file_status WHERE status = 'ok' AND vectors > 0) s
   JOIN landed_snapshots l USING (file_id)
 )
