@@ -33,6 +33,8 @@ BITMAP = 1024
 #: reports those that it has met often.
 BUCKET_BITS = 21
 OFTEN = 2
+#: Sets of a tile that are compared with as many others at a time.
+BLOCK = 256
 #: Where each band of sizes begins: every second one doubles the size.
 BANDS = np.unique(np.ceil(2 ** (np.arange(62) / 2)).astype(np.int64))
 
@@ -129,6 +131,47 @@ def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a bigint, b bigint")
 
 
+def _survivors(a: list[np.ndarray], b: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of one block's sets with another's, of different components, whose
+    bitmaps leave the similarity possible. A block has its sets' nodes,
+    components, sizes and bitmaps."""
+    (nodes_a, roots_a, sizes_a, maps_a), (nodes_b, roots_b, sizes_b, maps_b) = a, b
+    both = np.bitwise_count(maps_a[:, None] & maps_b[None]).sum(axis=2, dtype=np.int64)
+    bits_a, bits_b = (np.bitwise_count(m).sum(axis=1, dtype=np.int64) for m in (maps_a, maps_b))
+    most = np.minimum((sizes_a - bits_a)[:, None] + both, (sizes_b - bits_b)[None] + both)
+    open_ = 100 * most >= percent * (sizes_a[:, None] + sizes_b[None] - most)
+    i, j = np.nonzero(open_ & (roots_a[:, None] != roots_b[None]))
+    return np.maximum(nodes_a[i], nodes_b[j]), np.minimum(nodes_a[i], nodes_b[j])
+
+
+def _open_pairs(members: DataFrame, percent: int, steps: Steps) -> DataFrame:
+    """Pairs of sets that share a tile, lie in different components and could
+    be similar by their bitmaps. Members have ``tile``, ``node``, ``root``,
+    ``size`` and ``map``.
+
+    Tiles are cut into blocks of about ``BLOCK`` sets, and a task compares two
+    blocks at a time: it holds no more than these, however large a tile is,
+    and passes on only the pairs that the bitmaps leave.
+    """
+    columns = ("node", "root", "size", "map")
+    many = members.groupBy("tile").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    dealt = members.join(many, "tile").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    blocks = steps.store(dealt.groupBy("tile", "block").agg(F.collect_list(F.struct(*columns)).alias("sets")))
+    side = lambda s: blocks.select("tile", F.col("block").alias(f"{s}_block"), F.col("sets").alias(f"{s}_sets"))
+
+    def opened(sets: pa.Scalar) -> list[np.ndarray]:
+        *numbers, maps = (sets.values.field(c) for c in columns)
+        return [*(n.to_numpy() for n in numbers), np.frombuffer(b"".join(maps.to_pylist()), np.uint64).reshape(len(maps), -1)]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in zip(batch.column("a_sets"), batch.column("b_sets")):
+                yield pa.record_batch([*map(pa.array, _survivors(opened(a), opened(b), percent))], names=["a", "b"])
+
+    compared = side("a").join(side("b"), "tile").where("a_block <= b_block").select("a_sets", "b_sets")
+    return compared.mapInArrow(run, "a bigint, b bigint").distinct()
+
+
 def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs of sets that reach the similarity."""
 
@@ -202,10 +245,10 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_column: s
     met = rows.join(members.select("node").distinct(), "node", "left_semi")
     sketches = steps.store(met.groupBy("node").agg(F.min_by(F.struct("id", F.col("n_shingles").alias("size"), "map"), "id").alias("one")).select("node", "one.*"))
 
-    def linked(pairs: DataFrame) -> DataFrame:
+    def linked(near: DataFrame) -> DataFrame:
         """Those of the pairs that link. Shingles are taken from the texts
         again, for the few sets that the bitmaps leave."""
-        near = steps.store(_possible(pairs, sketches, percent))
+        near = steps.store(near)
         nodes = steps.store(near.select("a").union(near.select("b")).distinct().withColumnRenamed("a", "node"))
         # stored, so that Spark knows the size and broadcasts ids rather than shuffle texts
         owners = steps.store(sketches.join(nodes, "node", "left_semi").select("id").distinct())
@@ -218,7 +261,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_column: s
     # each set against the first of its tiles, and then what that leaves open
     often_met = members.where("node != first").groupBy("node", "first").agg(F.count("*").alias("n"))
     nearest = often_met.groupBy("node").agg(F.max_by("first", F.struct("n", "first")).alias("b")).select(F.col("node").alias("a"), "b")
-    links = linked(nearest)
+    links = linked(_possible(nearest, sketches, percent))
 
     def apart(links: DataFrame) -> DataFrame:
         """Members of tiles that hold more than one component, with the
@@ -232,13 +275,10 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_column: s
     # one of each component against one of another, so that halves of a large
     # group are joined before any of their members would meet in pairs
     heads = apart(links).where("root != least").groupBy("tile", "root", "head").agg(F.min("node").alias("a"))
-    done = steps.store(heads.select("a", F.col("head").alias("b")).distinct())
-    links = links.union(linked(done))
-    left = apart(links)
-    other = left.select("tile", F.col("node").alias("b"), F.col("root").alias("other"))
-    pairs = left.join(other, "tile").where("root < other").select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
-    pairs = pairs.join(done.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti")
-    roots = components(links.union(linked(pairs)))
+    pairs = heads.select("a", F.col("head").alias("b")).distinct()
+    links = links.union(linked(_possible(pairs, sketches, percent)))
+    left = apart(links).select("tile", "node", "root").join(sketches.drop("id"), "node")
+    roots = components(links.union(linked(_open_pairs(left, percent, steps))))
 
     classed = rows.where("node IS NOT NULL").join(roots, "node", "left").select("id", "n_shingles", F.coalesce("root", "node").alias("class"))
     least = classed.groupBy("class").agg(F.min("id").alias("component_id"))
