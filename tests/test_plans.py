@@ -51,7 +51,7 @@ def test_country_traffic_reads_only_its_columns(spark, data_root):
 
 def test_bodies_are_parsed_once(spark, data_root):
     plan = _optimized(jobs.decode_states(spark, f"{data_root}/sf0.001"))
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json(") == 1
 
 
 def test_newest_snapshot_filter_reaches_the_scan(spark, data_root):
