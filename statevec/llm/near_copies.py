@@ -35,6 +35,8 @@ BUCKET_BITS = 21
 OFTEN = 2
 #: Sets of a tile that are compared with as many others at a time.
 BLOCK = 256
+#: Tiles by which a pair of sets is known to meet elsewhere too.
+FIRST_TILES = 16
 #: Where each band of sizes begins: every second one doubles the size.
 BANDS = np.unique(np.ceil(2 ** (np.arange(62) / 2)).astype(np.int64))
 
@@ -131,19 +133,34 @@ def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a bigint, b bigint")
 
 
-def _survivors(a: list[np.ndarray], b: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+def _survivors(a: list[np.ndarray], b: list[np.ndarray], percent: int, tile: int, same: bool) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of one block's sets with another's, of different components, whose
-    bitmaps leave the similarity possible. A block has its sets' nodes,
-    components, sizes and bitmaps."""
-    (nodes_a, roots_a, sizes_a, maps_a), (nodes_b, roots_b, sizes_b, maps_b) = a, b
+    bitmaps leave the similarity possible and that haven't met in an earlier
+    tile. A block has its sets' nodes, components, sizes, bitmaps and first
+    tiles; ``same`` says that both are one block."""
+    (nodes_a, roots_a, sizes_a, maps_a, first_a), (nodes_b, roots_b, sizes_b, maps_b, first_b) = a, b
     both = np.bitwise_count(maps_a[:, None] & maps_b[None]).sum(axis=2, dtype=np.int64)
     bits_a, bits_b = (np.bitwise_count(m).sum(axis=1, dtype=np.int64) for m in (maps_a, maps_b))
     most = np.minimum((sizes_a - bits_a)[:, None] + both, (sizes_b - bits_b)[None] + both)
     open_ = 100 * most >= percent * (sizes_a[:, None] + sizes_b[None] - most)
-    i, j = np.nonzero(open_ & (roots_a[:, None] != roots_b[None]))
+    open_ &= roots_a[:, None] != roots_b[None]
+    if same:
+        open_ &= nodes_a[:, None] > nodes_b[None]
+    i, j = np.nonzero(open_)
+    new = ~_met_before(first_a[i], first_b[j], tile)
+    i, j = i[new], j[new]
     return np.maximum(nodes_a[i], nodes_b[j]), np.minimum(nodes_a[i], nodes_b[j])
 
 
+def _met_before(a: np.ndarray, b: np.ndarray, tile: int) -> np.ndarray:
+    """Whether each pair of sets also shares a tile of a smaller number, as far
+    as the first tiles of both tell. No pair has met before in its first one."""
+    met = np.zeros(len(a), bool)
+    for column in range(b.shape[1]):
+        met |= ((a == b[:, column, None]) & (a < tile)).any(axis=1)
+    return met
+
+
 def _open_pairs(members: DataFrame, percent: int, steps: Steps) -> DataFrame:
     """Pairs of sets that share a tile, lie in different components and could
     be similar by their bitmaps. Members have ``tile``, ``node``, ``root``,
@@ -151,25 +168,31 @@ def _open_pairs(members: DataFrame, percent: int, steps: Steps) -> DataFrame:
 
     Tiles are cut into blocks of about ``BLOCK`` sets, and a task compares two
     blocks at a time: it holds no more than these, however large a tile is,
-    and passes on only the pairs that the bitmaps leave.
+    and passes on only the pairs that the bitmaps leave. Similar sets share many
+    tiles, so each set brings its first ones along, and a pair is left to the
+    first tile that both name. Few pairs come more than once, and none is lost.
     """
-    columns = ("node", "root", "size", "map")
+    columns = ("node", "root", "size", "map", "first")
+    first = members.groupBy("node").agg(F.slice(F.sort_array(F.collect_set("tile")), 1, FIRST_TILES).alias("first"))
     many = members.groupBy("tile").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    dealt = members.join(many, "tile").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    dealt = members.join(first, "node").join(many, "tile").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     blocks = steps.store(dealt.groupBy("tile", "block").agg(F.collect_list(F.struct(*columns)).alias("sets")))
     side = lambda s: blocks.select("tile", F.col("block").alias(f"{s}_block"), F.col("sets").alias(f"{s}_sets"))
 
     def opened(sets: pa.Scalar) -> list[np.ndarray]:
-        *numbers, maps = (sets.values.field(c) for c in columns)
-        return [*(n.to_numpy() for n in numbers), np.frombuffer(b"".join(maps.to_pylist()), np.uint64).reshape(len(maps), -1)]
+        *numbers, maps, first = (sets.values.field(c) for c in columns)
+        tiles = np.full((len(first), FIRST_TILES), np.iinfo(np.int64).max)  # the largest number precedes no tile
+        many = first.value_lengths().to_numpy()
+        tiles[np.arange(FIRST_TILES) < many[:, None]] = first.flatten().to_numpy()
+        return [*(n.to_numpy() for n in numbers), np.frombuffer(b"".join(maps.to_pylist()), np.uint64).reshape(len(maps), -1), tiles]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in zip(batch.column("a_sets"), batch.column("b_sets")):
-                yield pa.record_batch([*map(pa.array, _survivors(opened(a), opened(b), percent))], names=["a", "b"])
+            for tile, same, a, b in zip(batch.column("tile").to_pylist(), batch.column("same").to_pylist(), batch.column("a_sets"), batch.column("b_sets")):
+                yield pa.record_batch([*map(pa.array, _survivors(opened(a), opened(b), percent, tile, same))], names=["a", "b"])
 
-    compared = side("a").join(side("b"), "tile").where("a_block <= b_block").select("a_sets", "b_sets")
-    return compared.mapInArrow(run, "a bigint, b bigint").distinct()
+    compared = side("a").join(side("b"), "tile").where("a_block <= b_block").selectExpr("tile", "a_block = b_block AS same", "a_sets", "b_sets")
+    return compared.mapInArrow(run, "a bigint, b bigint")
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -278,7 +301,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_column: s
     pairs = heads.select("a", F.col("head").alias("b")).distinct()
     links = links.union(linked(_possible(pairs, sketches, percent)))
     left = apart(links).select("tile", "node", "root").join(sketches.drop("id"), "node")
-    roots = components(links.union(linked(_open_pairs(left, percent, steps))))
+    roots = components(links.union(linked(_open_pairs(left, percent, steps).distinct())))
 
     classed = rows.where("node IS NOT NULL").join(roots, "node", "left").select("id", "n_shingles", F.coalesce("root", "node").alias("class"))
     least = classed.groupBy("class").agg(F.min("id").alias("component_id"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from statevec.llm import benchmark_leaks, byte_bpe, licenses, near_copies, pii, quality_model, quality_rules, token_counts, token_shards, toxicity
-from statevec.llm.components import components
+from statevec.llm.components import Steps, components
 from statevec.llm.labelled import held_out
 from statevec.llm.wavelet import WaveletMatrix
 
@@ -158,6 +158,16 @@ def test_tiles_bring_similar_sets_together_and_few_others():
     assert (many * (many - 1) // 2).sum() < 200
 
 
+def test_sets_that_share_many_tiles_are_passed_on_once(spark, monkeypatch):
+    # made-up sets with equal bitmaps: 1 to 4 share forty tiles, 5 and 6 only the last one with them
+    rows = [(tile, node, node, 100, b"\1" * 128) for tile in range(-20, 20) for node in range(1, 7) if node < 5 or tile == 19]
+    members = spark.createDataFrame(rows, "tile long, node long, root long, size long, map binary")
+    for block in (256, 2):  # also where a tile is cut into blocks
+        monkeypatch.setattr(near_copies, "BLOCK", block)
+        pairs = near_copies._open_pairs(members, 80, Steps(spark, "near-copies-test")).collect()
+        assert sorted((p.b, p.a) for p in pairs) == list(itertools.combinations(range(1, 7), 2))
+
+
 def test_components(spark):
     links = [(k, k + 1) for k in range(40)] + [(101, 100), (100, 101), (7, 7)]
     found = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
