@@ -223,7 +223,9 @@ def encode(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", text_col
 
     kind = docs.schema[id_column].dataType.simpleString()
     given = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return given.mapInArrow(run, f"id {kind}, ids array<int>, offsets array<int>").withColumnRenamed("id", id_column)
+    # a stored table is read by no more tasks than it has row groups, which may be few
+    dealt = given.repartition("id", "text")
+    return dealt.mapInArrow(run, f"id {kind}, ids array<int>, offsets array<int>").withColumnRenamed("id", id_column)
 
 
 def decode(tokens: DataFrame, ranks_file: str, id_column: str = "doc_id") -> DataFrame:

@@ -60,6 +60,18 @@ def test_byte_bpe_equals_tiktoken_and_round_trips(docs, empty):
     assert byte_bpe.encode(empty, ranks).count() == 0
 
 
+def test_byte_bpe_works_on_one_stored_group_of_rows_in_many_tasks(spark, docs):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # so few rows would be put together again
+    try:
+        tokens = byte_bpe.encode(docs.coalesce(1), _file("byte_bpe_50k.tiktoken"))
+        tasks = tokens.select(F.spark_partition_id().alias("task")).distinct().count()
+    finally:
+        spark.conf.set(setting, before)
+    assert tasks > 4
+
+
 def test_token_counts_equal_a_plain_search(docs):
     ranks = _file("byte_bpe_50k.tiktoken")
     with open(ranks, "rb") as f:
