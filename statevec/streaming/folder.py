@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from statevec.schemas import BRONZE_SCHEMA, STATE_VECTOR_FIELDS
 from statevec.sources.snapshots import OK, parse_envelopes
+from statevec.streaming.landed import limit_batches
 
 LOADED, REJECTED = "loaded", "rejected"
 
@@ -27,9 +28,7 @@ def read_json_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
     """The JSON files landing in a folder as a stream, one row per file, oldest
     first. ``file_id`` is the number that names the file, null if none does."""
     reader = spark.readStream.format("text").option("wholetext", True).option("pathGlobFilter", "*.json")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.load(landing).select(
+    return limit_batches(reader, max_files_per_trigger).load(landing).select(
         F.regexp_extract("_metadata.file_name", r"^(-?[0-9]+)\.json$", 1).try_cast("bigint").alias("file_id"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("landed_at"),

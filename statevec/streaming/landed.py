@@ -9,19 +9,31 @@ micro-batch took, so a restart resumes after the last committed batch.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from statevec.schemas import BRONZE_COLUMNS, LANDED_SCHEMA
 from statevec.sources.snapshots import explode_vectors, parse_envelopes
 
 
+#: Bytes of files that a micro-batch takes unless a number of files is given.
+#: A batch has fixed costs, so a backlog must not become more batches just
+#: because it lies in more files.
+BATCH_BYTES = 128 << 20
+
+
+def limit_batches(reader: DataStreamReader, max_files: int | None) -> DataStreamReader:
+    """Bound what one micro-batch takes: by files if ``max_files`` is given, else by bytes."""
+    if max_files:
+        return reader.option("maxFilesPerTrigger", int(max_files))
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES)
+
+
 def read_landed_stream(
     spark: SparkSession, landing: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Landed files as a stream, one row per file, oldest files first."""
     reader = spark.readStream.schema(LANDED_SCHEMA).option("latestFirst", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(landing)
+    return limit_batches(reader, max_files_per_trigger).parquet(landing)
 
 
 def batch_instant() -> Column:

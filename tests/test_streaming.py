@@ -10,6 +10,7 @@ from statevec.operators import metrics as M
 from statevec.sources import snapshots as S
 from statevec.sources.tables import TableStore
 from statevec.streaming import jobs as J
+from statevec.streaming import landed as landed_files
 from tests.rows import BASE, body, landed, vector
 
 # Four made-up files: the last one lands late and holds an earlier snapshot
@@ -64,6 +65,16 @@ def test_raw_ingest_is_exactly_once_across_restarts(spark, scratch):
     assert [(r["file_id"], r["reason"]) for r in rejected] == [(2, "missing_time")]
 
 
+def test_a_backlog_is_taken_in_batches_of_bounded_bytes(spark, scratch, monkeypatch):
+    landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
+    _deliver(spark, landing, 0, 4)
+    for batch_bytes, batches in ((1, 4), (1 << 30, 1)):
+        monkeypatch.setattr(landed_files, "BATCH_BYTES", batch_bytes)
+        _run(J.start_raw_ingest(spark, landing, f"{scratch}/raw{batches}", f"{scratch}/rej{batches}", f"{ckpt}{batches}"))
+        assert len([n for n in os.listdir(f"{ckpt}{batches}/raw/commits") if n.isdigit()]) == batches
+        assert spark.read.parquet(f"{scratch}/raw{batches}").count() == 5
+
+
 def test_clean_stream_matches_a_batch_rebuild(spark, scratch):
     landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
     store = TableStore(spark, f"{scratch}/tables", database="stream_test")
