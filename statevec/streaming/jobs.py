@@ -1,5 +1,5 @@
 """Streaming jobs: raw ingest, clean-table maintenance with deduplication
-state, the metrics served from it, and running validation counts.
+across batches, the metrics served from it, and running validation counts.
 
 Every job runs with a checkpoint folder. Progress (which landed files each
 micro-batch took) and aggregation state live there, so a job can be
@@ -36,7 +36,7 @@ STREAM_SURVIVOR_ORDER = (
 )
 
 EVENT_DATE = "event_date"
-REPLACED = "_replaced"
+NEW, OLD = "_new", "_old"
 
 # Metric tables a clean-table stream can keep current.
 METRICS = [GOLD_COUNTRY, GOLD_ALTITUDE, GOLD_SNAPSHOT, LIVE_POSITIONS]
@@ -87,17 +87,25 @@ def start_raw_ingest(
     return [raw_query, rejects_query]
 
 
-def clean_survivors(raw: DataFrame) -> DataFrame:
-    """Streaming aggregation keeping one survivor per (icao24, event_time).
+def merged_survivors(incoming: DataFrame, current: DataFrame | None) -> DataFrame:
+    """The survivor of each (icao24, event_time) among a batch's clean rows and
+    the stored ones, with ``_new``, whether the batch brought it, and ``_old``,
+    the stored row of the key, if any.
 
-    The state store holds the current survivor of every key; in update mode
-    each micro-batch emits only the keys whose survivor changed.
+    Rows of a key are cut to one per task before they are shuffled.
     """
-    clean = derive_clean_columns(valid_rows(raw))
-    best = F.min(survivor_order(STREAM_SURVIVOR_ORDER)).alias("_best")
-    picked = clean.groupBy(*SILVER_KEY).agg(best)
-    values = {c: F.col(f"_best.k{i}.v") for i, c in enumerate(STREAM_SURVIVOR_ORDER)}
-    return picked.select(*[F.col(c) if c in SILVER_KEY else values[c].alias(c) for c in SILVER_COLUMNS])
+    given = incoming.select(*SILVER_COLUMNS, F.lit(True).alias(NEW))
+    if current is not None:
+        given = given.unionByName(current.select(*SILVER_COLUMNS, F.lit(False).alias(NEW)))
+    order = survivor_order([*STREAM_SURVIVOR_ORDER, NEW])  # of equal rows, the stored one stays
+    picked = given.groupBy(*SILVER_KEY).agg(F.min(order).alias("_best"), F.min(F.when(~F.col(NEW), order)).alias("_stored"))
+    at = {c: f"k{i}.v" for i, c in enumerate(STREAM_SURVIVOR_ORDER)}
+
+    def row(of: str) -> list[Column]:
+        return [F.col(c) if c in SILVER_KEY else F.col(f"{of}.{at[c]}").alias(c) for c in SILVER_COLUMNS]
+
+    old = F.when(F.col("_stored").isNotNull(), F.struct(*row("_stored")))
+    return picked.select(*row("_best"), F.col(f"_best.k{len(at)}.v").alias(NEW), old.alias(OLD))
 
 
 def _same_key(left: DataFrame, right: DataFrame) -> Column:
@@ -126,14 +134,14 @@ def read_clean(store: TableStore) -> DataFrame:
     return store.read(CLEAN_TABLE).select(*SILVER_COLUMNS)
 
 
-def apply_clean_changes(
-    store: TableStore, changed: DataFrame, batch_id: int, refresh: list[str]
+def apply_clean_rows(
+    store: TableStore, incoming: DataFrame, batch_id: int, refresh: list[str]
 ) -> None:
-    """Apply one micro-batch of changed survivors.
+    """Merge one micro-batch of clean rows into the stored clean table.
 
-    1. Stage the changes and, once, the touched partitions as they were
-       before the batch (a replayed batch reuses them).
-    2. Rewrite the clean table's partitions on the changed contact dates.
+    1. Stage the batch's rows, which tells the contact dates it touches.
+    2. Stage the survivors of these dates, each with the row it replaces (a
+       replayed batch reuses them), and rewrite these partitions.
     3. Move each requested metric by new-minus-old contributions, starting
        from its state after the previous batch, and serve the result.
     Every step is a function of the batch id and the previous batch's
@@ -142,26 +150,17 @@ def apply_clean_changes(
     # the previous batch has committed: its staging is no longer needed
     store.drop_stage(f"clean/{batch_id - 1:012d}")
     stage = f"clean/{batch_id:012d}"
-    changes = store.stage(with_event_date(changed), f"{stage}/changes")
-    dates = [r[EVENT_DATE] for r in changes.select(EVENT_DATE).distinct().collect()]
+    rows = store.stage(with_event_date(incoming), f"{stage}/rows")
+    dates = [r[EVENT_DATE] for r in rows.select(EVENT_DATE).distinct().collect()]
     if not dates:
         return
-    old = None
-    if store.exists(CLEAN_TABLE):
-        # The touched partitions as they were before this batch, each row
-        # flagged when a change replaces it; staged once and reused if the
-        # batch is replayed, so a replay starts from the same rows.
-        current = _on_dates(store.read(CLEAN_TABLE), dates)
-        hits = changes.select(*SILVER_KEY).withColumn(REPLACED, F.lit(True))
-        flagged = current.join(hits, _same_key(current, hits), "left").select(
-            current["*"], F.coalesce(hits[REPLACED], F.lit(False)).alias(REPLACED)
-        )
-        before = store.stage(flagged, f"{stage}/before", reuse=True)
-        old = before.where(F.col(REPLACED)).drop(REPLACED)
-        rewritten = before.where(~F.col(REPLACED)).drop(REPLACED).unionByName(changes)
-    else:
-        rewritten = changes
-    store.overwrite_partitions(rewritten, CLEAN_TABLE, [EVENT_DATE])
+    current = _on_dates(store.read(CLEAN_TABLE), dates) if store.exists(CLEAN_TABLE) else None
+    merged = store.stage(merged_survivors(rows, current), f"{stage}/merged", reuse=True)
+    changes = merged.where(NEW).select(*SILVER_COLUMNS)
+    if changes.isEmpty():  # files delivered again
+        return
+    old = merged.where(F.col(NEW) & F.col(OLD).isNotNull()).select(f"{OLD}.*")
+    store.overwrite_partitions(with_event_date(merged.select(*SILVER_COLUMNS)), CLEAN_TABLE, [EVENT_DATE])
 
     for name in refresh:
         if name == LIVE_POSITIONS:
@@ -169,11 +168,7 @@ def apply_clean_changes(
             continue
         metric = INCREMENTAL[name]
         state_name = f"{name}_state"
-        state = metric.advance(
-            store.read_before(state_name, batch_id),
-            None if old is None else old.drop(EVENT_DATE),
-            changes.drop(EVENT_DATE),
-        )
+        state = metric.advance(store.read_before(state_name, batch_id), old, changes)
         store.write_batch_version(
             metric.with_served(state), state_name, batch_id,
             serve=(name, metric.served_columns()),
@@ -222,20 +217,20 @@ def start_clean_stream(
     """Keep the clean table, and the metric tables named in ``refresh``,
     current as snapshot files land.
 
-    Deduplication state (the survivor of every key) lives in the checkpoint;
-    each micro-batch emits only the keys whose survivor changed, and
-    :func:`apply_clean_changes` applies them to the stored tables.
+    The stored clean table is the deduplication state: it holds the survivor
+    of every key, and :func:`apply_clean_rows` merges each micro-batch into the
+    contact dates it touches. Nothing is kept in memory between batches.
     """
     refresh = refresh or []
     unknown = [m for m in refresh if m not in METRICS]
     if unknown:
         raise ValueError(f"unknown metric tables {unknown}")
-    survivors = clean_survivors(raw_rows(read_landed_stream(spark, landing, max_files_per_trigger)))
+    clean = derive_clean_columns(valid_rows(raw_rows(read_landed_stream(spark, landing, max_files_per_trigger))))
 
-    def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        apply_clean_changes(store, changed, batch_id, refresh)
+    def apply_batch(rows: DataFrame, batch_id: int) -> None:
+        apply_clean_rows(store, rows, batch_id, refresh)
 
-    writer = survivors.writeStream.outputMode("update").foreachBatch(apply_batch)
+    writer = clean.writeStream.foreachBatch(apply_batch)
     return _start(writer, checkpoint, available_now, processing_time)
 
 

@@ -3,6 +3,7 @@ and restarted part way through."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from statevec.operators import clean as C
@@ -121,6 +122,20 @@ def test_clean_stream_goes_on_under_another_store(spark, scratch):
     assert served == {tuple(r) for r in M.traffic_by_snapshot(expected).collect()}
 
 
+@pytest.mark.parametrize("metric", ["gold_altitude_bands"])
+def test_the_clean_table_is_the_only_deduplication_state(spark, scratch, metric):
+    landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
+    store = TableStore(spark, f"{scratch}/tables", database=f"stateless_{metric}")
+    served = []
+    for n in range(2):  # the second time, the same made-up files are delivered again
+        landed(spark, FILES, start_id=10 * n).write.mode("append").parquet(landing)
+        _run([J.start_clean_stream(spark, landing, store, ckpt, refresh=[metric])])
+        served.append(sorted(map(str, store.read(metric).collect())))
+    assert served[0] and served[0] == served[1]
+    assert J.read_clean(store).count() == 3
+    assert not os.path.exists(f"{ckpt}/state")  # which would hold every key in memory
+
+
 def test_quality_stream_counts(spark, scratch):
     landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
     store = TableStore(spark, f"{scratch}/tables", database="quality_test")
