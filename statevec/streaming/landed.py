@@ -17,8 +17,9 @@ from statevec.sources.snapshots import explode_vectors, parse_envelopes
 
 #: Bytes of files that a micro-batch takes unless a number of files is given.
 #: A batch has fixed costs, so a backlog must not become more batches just
-#: because it lies in more files.
-BATCH_BYTES = 128 << 20
+#: because it lies in more files. Batches keep no rows in memory, and each one
+#: rewrites the contact dates it touches, so few large ones are best.
+BATCH_BYTES = 1 << 30
 
 
 def limit_batches(reader: DataStreamReader, max_files: int | None) -> DataStreamReader:
