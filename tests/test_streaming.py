@@ -122,7 +122,7 @@ def test_clean_stream_goes_on_under_another_store(spark, scratch):
     assert served == {tuple(r) for r in M.traffic_by_snapshot(expected).collect()}
 
 
-@pytest.mark.parametrize("metric", ["gold_altitude_bands", "gold_country_traffic", "live_positions"])
+@pytest.mark.parametrize("metric", ["gold_altitude_bands", "gold_country_traffic", "live_positions", "gold_traffic_by_snapshot"])
 def test_the_clean_table_is_the_only_deduplication_state(spark, scratch, metric):
     landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
     store = TableStore(spark, f"{scratch}/tables", database=f"stateless_{metric}")
