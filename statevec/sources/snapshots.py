@@ -10,6 +10,9 @@ one file per row, with no shuffle and no Python in the data path.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +28,7 @@ STATUSES = [MALFORMED, MISSING_TIME, SHORT_VECTOR, BAD_VALUE, OK]
 
 # VARIANT type names a JSON token may carry for each kind of column.
 _WHOLE = ["BIGINT"]
-_NUMBER_PREFIXES = ["BIGINT", "DOUBLE", "FLOAT", "DECIMAL"]
+_NUMBER_PREFIXES = ["DECIMAL", "BIGINT", "DOUBLE", "FLOAT"]  # the usual one first: each is a look at the token
 _WHOLE_LISTS = ["ARRAY<BIGINT>", "ARRAY<VOID>"]
 
 
@@ -64,16 +67,14 @@ def _kind_ok(value: Column, dtype: T.DataType) -> Column:
     elif isinstance(dtype, T.LongType):
         allowed = kind.isin(_WHOLE)
     elif isinstance(dtype, T.DoubleType):
-        allowed = F.lit(False)
-        for prefix in _NUMBER_PREFIXES:
-            allowed = allowed | kind.startswith(prefix)
+        allowed = reduce(or_, [kind.startswith(prefix) for prefix in _NUMBER_PREFIXES])
     elif isinstance(dtype, T.BooleanType):
         allowed = kind == F.lit("BOOLEAN")
     elif isinstance(dtype, T.ArrayType):
         allowed = kind.isin(_WHOLE_LISTS)
     else:  # no other column kinds exist in a state vector
         raise TypeError(f"unsupported vector column type {dtype}")
-    return value.isNull() | F.is_variant_null(value) | allowed
+    return allowed | F.is_variant_null(value) | value.isNull()  # most tokens need the first look only
 
 
 def _as_list(v: Column) -> Column:
