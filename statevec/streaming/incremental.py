@@ -1,12 +1,12 @@
 """Metrics kept current from changes to the clean table.
 
-When a micro-batch changes the survivor of some keys, each metric moves by
-the contributions of the new rows minus those of the rows they replace.
+When a micro-batch rewrites some contact dates, each metric moves by what the
+rows of these dates contribute now minus what they contributed before.
 Every metric keeps a small state table, one row per group with additive
 parts (row counts, exact decimal sums, counts of special values), and its
 served table is a projection of that state. The work per micro-batch is
-proportional to the changed rows and the number of groups, not to the size
-of the clean table.
+proportional to the rows of the dates it rewrites and the number of groups,
+not to the size of the clean table.
 """
 
 from __future__ import annotations
@@ -37,19 +37,22 @@ class IncrementalMetric:
             *self.keys(), *[(v * F.lit(sign)).alias(k) for k, v in self.parts().items()]
         )
 
-    def advance(self, state: DataFrame | None, old: DataFrame | None, new: DataFrame) -> DataFrame:
-        """State after replacing the contributions of ``old`` rows with those
-        of ``new`` rows: one aggregation over the previous state and the
-        signed contributions. Groups left with no rows drop out."""
-        parts = self.contributions(new, 1)
-        if old is not None:
-            parts = parts.unionByName(self.contributions(old.select(*new.columns), -1))
+    def _summed(self, parts: DataFrame) -> DataFrame:
+        names = list(self.parts())
+        return parts.groupBy(*[c for c in parts.columns if c not in names]).agg(*[F.sum(k).alias(k) for k in names])
+
+    def totals(self, rows: DataFrame, sign: int) -> DataFrame:
+        """The contributions of ``rows``, summed by group."""
+        return self._summed(self.contributions(rows, sign))
+
+    def advance(self, state: DataFrame | None, retracted: DataFrame, new: DataFrame) -> DataFrame:
+        """State after adding ``retracted``, the negative totals of the rows
+        that went, and the contributions of ``new`` rows. Groups left with no
+        rows drop out."""
+        parts = self.contributions(new, 1).unionByName(retracted)
         if state is not None:
-            parts = state.select(*parts.columns).unionByName(parts)
-        keys = [c for c in parts.columns if c not in self.parts()]
-        names = [c for c in parts.columns if c not in keys]
-        summed = parts.groupBy(*keys).agg(*[F.sum(k).alias(k) for k in names])
-        return summed.where(F.col(self.count_part) > 0)
+            parts = parts.unionByName(state.select(*parts.columns))
+        return self._summed(parts).where(F.col(self.count_part) > 0)
 
     def served_columns(self) -> list[str]:
         """Columns of the served metric table, in order."""

@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from statevec.functions.columns import snapshot_date
-from statevec.functions.ordering import survivor_order
 from statevec.functions.rules import is_valid
 from statevec.operators import metrics as M
-from statevec.operators.clean import derive_clean_columns, valid_rows
+from statevec.operators.clean import derive_clean_columns, pick_survivors, valid_rows
 from statevec.plans.bronze import rejected_file_rows
 from statevec.schemas import GOLD_ALTITUDE, GOLD_COUNTRY, GOLD_SNAPSHOT, SILVER_COLUMNS, SILVER_KEY
 from statevec.sources.snapshots import OK, parse_envelopes
@@ -36,7 +35,7 @@ STREAM_SURVIVOR_ORDER = (
 )
 
 EVENT_DATE = "event_date"
-NEW, OLD = "_new", "_old"
+NEW = "_new"
 
 # Metric tables a clean-table stream can keep current.
 METRICS = [GOLD_COUNTRY, GOLD_ALTITUDE, GOLD_SNAPSHOT, LIVE_POSITIONS]
@@ -87,25 +86,18 @@ def start_raw_ingest(
     return [raw_query, rejects_query]
 
 
-def merged_survivors(incoming: DataFrame, current: DataFrame | None) -> DataFrame:
+def merged_survivors(incoming: DataFrame, current: DataFrame) -> DataFrame:
     """The survivor of each (icao24, event_time) among a batch's clean rows and
-    the stored ones, with ``_new``, whether the batch brought it, and ``_old``,
-    the stored row of the key, if any.
+    the stored ones, with ``_new``, whether the batch brought it.
 
-    Rows of a key are cut to one per task before they are shuffled.
+    Rows are ranked as they are: packing each into structs to compare them costs
+    more than all the rest of a merge.
     """
-    given = incoming.select(*SILVER_COLUMNS, F.lit(True).alias(NEW))
-    if current is not None:
-        given = given.unionByName(current.select(*SILVER_COLUMNS, F.lit(False).alias(NEW)))
-    order = survivor_order([*STREAM_SURVIVOR_ORDER, NEW])  # of equal rows, the stored one stays
-    picked = given.groupBy(*SILVER_KEY).agg(F.min(order).alias("_best"), F.min(F.when(~F.col(NEW), order)).alias("_stored"))
-    at = {c: f"k{i}.v" for i, c in enumerate(STREAM_SURVIVOR_ORDER)}
-
-    def row(of: str) -> list[Column]:
-        return [F.col(c) if c in SILVER_KEY else F.col(f"{of}.{at[c]}").alias(c) for c in SILVER_COLUMNS]
-
-    old = F.when(F.col("_stored").isNotNull(), F.struct(*row("_stored")))
-    return picked.select(*row("_best"), F.col(f"_best.k{len(at)}.v").alias(NEW), old.alias(OLD))
+    given = incoming.select(*SILVER_COLUMNS, F.lit(True).alias(NEW)).unionByName(
+        current.select(*SILVER_COLUMNS, F.lit(False).alias(NEW))
+    )
+    # of equal rows, the stored one stays
+    return pick_survivors(given, SILVER_KEY, [*STREAM_SURVIVOR_ORDER, NEW])
 
 
 def _same_key(left: DataFrame, right: DataFrame) -> Column:
@@ -140,10 +132,11 @@ def apply_clean_rows(
     """Merge one micro-batch of clean rows into the stored clean table.
 
     1. Stage the batch's rows, which tells the contact dates it touches.
-    2. Stage the survivors of these dates, each with the row it replaces (a
-       replayed batch reuses them), and rewrite these partitions.
-    3. Move each requested metric by new-minus-old contributions, starting
-       from its state after the previous batch, and serve the result.
+    2. Stage the survivors of these dates, and what the dates' rows have given
+       to each requested metric so far (a replayed batch reuses both). Then
+       rewrite these partitions.
+    3. Move each metric by what the dates give now minus what they gave,
+       starting from its state after the previous batch, and serve the result.
     Every step is a function of the batch id and the previous batch's
     tables, so replaying a batch after a failure gives the same tables.
     """
@@ -154,12 +147,15 @@ def apply_clean_rows(
     dates = [r[EVENT_DATE] for r in rows.select(EVENT_DATE).distinct().collect()]
     if not dates:
         return
-    current = _on_dates(store.read(CLEAN_TABLE), dates) if store.exists(CLEAN_TABLE) else None
+    current = _on_dates(store.read(CLEAN_TABLE), dates) if store.exists(CLEAN_TABLE) else rows.limit(0)
     merged = store.stage(merged_survivors(rows, current), f"{stage}/merged", reuse=True)
     changes = merged.where(NEW).select(*SILVER_COLUMNS)
     if changes.isEmpty():  # files delivered again
         return
-    old = merged.where(F.col(NEW) & F.col(OLD).isNotNull()).select(f"{OLD}.*")
+    gave = {
+        name: store.stage(INCREMENTAL[name].totals(current, -1), f"{stage}/gave/{name}", reuse=True)
+        for name in refresh if name != LIVE_POSITIONS
+    }
     store.overwrite_partitions(with_event_date(merged.select(*SILVER_COLUMNS)), CLEAN_TABLE, [EVENT_DATE])
 
     for name in refresh:
@@ -168,7 +164,7 @@ def apply_clean_rows(
             continue
         metric = INCREMENTAL[name]
         state_name = f"{name}_state"
-        state = metric.advance(store.read_before(state_name, batch_id), old, changes)
+        state = metric.advance(store.read_before(state_name, batch_id), gave[name], merged)
         store.write_batch_version(
             metric.with_served(state), state_name, batch_id,
             serve=(name, metric.served_columns()),

@@ -136,6 +136,19 @@ def test_the_clean_table_is_the_only_deduplication_state(spark, scratch, metric)
     assert not os.path.exists(f"{ckpt}/state")  # which would hold every key in memory
 
 
+def _clean(spark, *bodies):
+    return C.derive_clean_columns(C.valid_rows(S.stamp_ingestion(S.decode_states(landed(spark, list(bodies))), F.lit(None))))
+
+
+def test_rows_are_merged_as_they_are(spark):
+    rows = _clean(spark, *FILES)
+    merged = J.merged_survivors(rows, rows.limit(0))
+    assert merged.columns == [*J.SILVER_COLUMNS, J.NEW]  # no second copy of a row
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan  # which sorts rows packed into structs
+    assert plan.count("WindowGroupLimit") == 2  # a repeated contact is cut before the shuffle, too
+
+
 def test_quality_stream_counts(spark, scratch):
     landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
     store = TableStore(spark, f"{scratch}/tables", database="quality_test")
