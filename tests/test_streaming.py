@@ -140,6 +140,17 @@ def _clean(spark, *bodies):
     return C.derive_clean_columns(C.valid_rows(S.stamp_ingestion(S.decode_states(landed(spark, list(bodies))), F.lit(None))))
 
 
+def test_a_batch_applied_again_counts_once(spark, scratch):
+    store = TableStore(spark, f"{scratch}/tables", database="replayed_batch")
+    metrics = [m for m in J.METRICS if m != J.LIVE_POSITIONS]
+    for batch_id, bodies in enumerate((FILES[:2], FILES[3:])):
+        for _ in range(2):  # the second time as after a failure
+            J.apply_clean_rows(store, _clean(spark, *bodies), batch_id, metrics)
+            expected = M.traffic_by_snapshot(C.dedup_observations(_clean(spark, *FILES[:2], *FILES[3:][:batch_id])))
+            served = store.read("gold_traffic_by_snapshot")
+            assert sorted(map(tuple, served.collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_rows_are_merged_as_they_are(spark):
     rows = _clean(spark, *FILES)
     merged = J.merged_survivors(rows, rows.limit(0))
