@@ -114,10 +114,12 @@ def parse_envelopes(landed: DataFrame) -> DataFrame:
     rather than a filter, so the optimizer never copies the parse into a
     pushed-down predicate.
     """
-    space = F.lit(" \t\r\n")
-    body = F.rtrim("body", space)
-    members = F.substring(body, F.lit(1), F.length(body) - 1)
-    comma = F.when(F.trim(members, space) == F.lit("{"), "").otherwise(",")  # none in an empty object
+    # Only the ends of a body are looked at: trimming or counting its characters
+    # takes longer than parsing it.
+    whole = F.endswith("body", F.lit("}"))
+    body = F.when(whole, F.col("body")).otherwise(F.rtrim("body", F.lit(" \t\r\n")))
+    members = F.substring(body.cast("binary"), F.lit(1), F.octet_length(body) - 1).cast("string")
+    comma = F.when(F.contains(members, F.lit('"')), ",").otherwise("")  # an object without a quote has no members
     marked = F.when(F.endswith(body, F.lit("}")), F.concat(members, comma, F.lit(f'"{BODY_END}": true}}')))
     d = F.from_json(marked, _ENVELOPE, _STRICT)
     parsed = landed.withColumn("_doc", d)

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import subprocess
 import sys
 
@@ -140,6 +141,19 @@ def test_text_after_the_object_is_malformed(spark):
     assert [r["status"] for r in rows] == ["ok"] + ["malformed"] * 5
 
 
+def test_white_space_around_a_body_and_empty_objects(spark):
+    good, space = body(time=BASE, states=[vector()]), " \t\r\n"
+    bodies = [space + good + space, good[:-1] + space + "}", "{}", f"{space}{{{space}}}{space}", "{,}", "}", "{} }", "{1}", space]
+    rows = S.parse_envelopes(landed(spark, bodies)).orderBy("file_id").collect()
+    assert [r["status"] for r in rows] == ["ok"] * 2 + ["missing_time"] * 2 + ["malformed"] * 5
+
+
+def test_characters_of_a_body_are_not_counted(spark):
+    """Counting or trimming a long text takes longer than parsing it."""
+    plan = S.parse_envelopes(landed(spark, [body(states=[vector()])]))._jdf.queryExecution().analyzed().toString()
+    assert "from_json(" in plan and not re.search(r"(?<!octet_)\blength\(|\btrim\(", plan)
+
+
 # A body of 140 made-up vectors, each followed by a megabyte that is to be ignored.
 _LARGE_BODY = """
 from pyspark.sql import SparkSession, functions as F
